@@ -321,10 +321,9 @@ def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataF
 def reenrich_job(spark: SparkSession, data_dir: str, store_path: str, lookup: DataFrame | None = None) -> None:
     """Rewrite re-enriched documents whose product paths changed into ``store_path``.
 
-    Changed documents are written per index as JSON lines of
-    {doc_id, source}, replacing what an earlier run of this job wrote there.
+    Changed documents (doc_id, document) are written per index, replacing
+    what an earlier run of this job wrote there, so reruns do not duplicate.
     """
     out = reenrich_indexed_documents(spark, data_dir, lookup).where("changed")
-    docs = out.select(F.to_json(F.struct("doc_id", F.col("source_new").alias("source"))).alias("document"),
-                      "index_name")
+    docs = out.select("doc_id", F.col("source_new").alias("document"), "index_name")
     write_routed(docs, store_path, batch="reenrich")

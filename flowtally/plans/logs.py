@@ -14,6 +14,7 @@ from flowtally.operators import text as tx
 from flowtally.operators.relational import top_n
 from flowtally.sinks.files import pair_text, write_encoded_lines, write_pairs
 from flowtally.sources.files import file_heads, read_encoded_lines, read_files
+from flowtally.session import scratch_path
 from flowtally.sources.tables import read_table
 from flowtally.sources.text import read_lines
 
@@ -71,17 +72,19 @@ def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_est"))
 
 
-def write_encoded_lines_job(spark: SparkSession, data_dir: str, out_path: str,
+def write_encoded_lines_job(spark: SparkSession, data_dir: str, out_path: str | None = None,
                             charset: str = "UTF-16BE") -> DataFrame:
     """Write every log line to ``out_path`` in ``charset`` and read them back.
 
+    Without ``out_path`` a fresh folder below the checkpoint folder is used.
     Returns the lines read back from the written files (column ``value``).
     """
+    out_path = out_path or scratch_path(spark, "encoded-lines")
     write_encoded_lines(read_log_lines(spark, data_dir).select("value"), out_path, charset)
     return read_encoded_lines(spark, out_path, charset).select("value")
 
 
-def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str, n_bytes: int = 100,
+def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str | None = None, n_bytes: int = 100,
                        charset: str = "UTF-16BE") -> DataFrame:
     """Write each log file's lines as one encoded file, then read heads and sizes.
 
@@ -92,6 +95,7 @@ def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str, n_byte
     and decodes their first ``n_bytes`` bytes.  Columns: file_path, length,
     head.
     """
+    out_path = out_path or scratch_path(spark, "file-roundtrip")
     lines = read_log_lines(spark, data_dir)
     ordered = (lines.repartition("file_path")
                .sortWithinPartitions("file_path", "line_no")

@@ -41,5 +41,5 @@ def trip_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_indexing_job(spark: SparkSession, data_dir: str, store_path: str, index: str = TRIP_INDEX) -> DataFrame:
     """Append every trip to ``index`` under ``store_path``; returns the index's documents."""
     write_index(read_trips(spark, data_dir), store_path, index)
-    return (spark.read.text(store_path).where(F.col("index_name") == index)
-            .select("index_name", F.col("value").alias("document")))
+    from flowtally.sources.messages import read_index
+    return read_index(spark, store_path, index, index).select("index_name", "document")

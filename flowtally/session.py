@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Streaming state (deduplication keys, running totals) lives in RocksDB
+    # on local disk and is checkpointed, so it can outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -42,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if conf_path:
             spark.sparkContext.setCheckpointDir(conf_path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder; its own temporary
+        # folder is reachable by every (in-process) executor.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowtally-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (a folder every "

@@ -89,3 +89,18 @@ def read_dimension(spark: SparkSession, url: str, table: str, **options: str) ->
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load().select("ip", "pdb")
+
+
+def read_index(spark: SparkSession, store_path: str, first: str | None = None,
+               last: str | None = None) -> DataFrame:
+    """Documents of a routed store written by ``write_routed``.
+
+    ``first``/``last`` bound the index names (inclusive); the bound prunes
+    whole index folders before any file is opened.
+    """
+    df = spark.read.parquet(store_path)
+    if first is not None:
+        df = df.where(F.col("index_name") >= first)
+    if last is not None:
+        df = df.where(F.col("index_name") <= last)
+    return df
