@@ -51,7 +51,9 @@ def parse_schema(fields: Iterable[str]) -> T.StructType:
 def _integer_value(raw: Column, name: str) -> Column:
     """Typed value of an integer field from its raw text (null if invalid)."""
     target = "bigint" if FLOW_TYPES[name] == T.LongType() else "int"
-    number = raw.try_cast(DECIMAL).try_cast(target)
+    # Plain integer text takes the cheap direct cast; only fractions,
+    # exponents and junk fall through to the decimal route.
+    number = F.coalesce(raw.try_cast(target), raw.try_cast(DECIMAL).try_cast(target))
     return F.when(raw.isNull() | (raw == ""), F.lit(None).cast(target)).otherwise(number)
 
 
@@ -105,6 +107,11 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
         F.col(col).alias("__text"),
         F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_PARSED),
     )
+    # The optimizer would otherwise inline the parse into every field
+    # reference and into filters pushed below it, parsing each record once
+    # per field.  A one-element generator is a barrier it does not collapse
+    # or push filters through, so the text is parsed exactly once.
+    parsed = parsed.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in parsed.columns]))))
 
     def raw(name: str) -> Column:
         return F.col(_PARSED).getField(name)

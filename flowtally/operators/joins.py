@@ -19,7 +19,12 @@ def broadcast_if_small(small: DataFrame, max_rows: int | None = DEFAULT_BROADCAS
     """
     if max_rows is None:
         return small
-    return F.broadcast(small) if small.count() <= max_rows else small
+    kept = small.persist()
+    if kept.count() <= max_rows:
+        # Cached once, so every join that broadcasts it reads the same rows.
+        return F.broadcast(kept)
+    kept.unpersist()
+    return small
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",

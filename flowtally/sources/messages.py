@@ -45,22 +45,28 @@ def message_values(messages: DataFrame) -> DataFrame:
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per message: redelivered copies share their coordinates."""
-    return df.dropDuplicates(MESSAGE_COORDINATES)
+    """One row per message.
+
+    A redelivered copy repeats every column of its message, so dropping
+    equal rows drops exactly the copies.  ``distinct`` groups on all columns,
+    which Spark runs as a hash aggregation with partial aggregation in every
+    task, where ``dropDuplicates`` on the coordinates would keep the other
+    columns in a sort-based ``first`` aggregation.
+    """
+    return df.distinct()
 
 
 def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str],
                      extra: Iterable[str] = (), validate: bool = True) -> DataFrame:
     """Decoded messages, one row per message, with verdict columns.
 
-    Only the coordinates, ``extra`` message columns and the requested flow
-    fields travel through the deduplicating exchange; the raw text does not
-    unless asked for in ``extra``.
+    Copies are dropped on the raw (coordinates, value) rows before decoding:
+    a hash aggregation over a few text columns, with partial aggregation in
+    every task, so each message is decoded once.
     """
     keep = list(MESSAGE_COORDINATES) + [c for c in extra if c not in MESSAGE_COORDINATES]
     msgs = read_messages(spark, data_dir).select(*keep, *([] if "value" in keep else ["value"]))
-    decoded = decode_flows(msgs, "value", fields=list(fields), keep=keep, validate=validate)
-    return unique_messages(decoded)
+    return decode_flows(unique_messages(msgs), "value", fields=list(fields), keep=keep, validate=validate)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
