@@ -18,13 +18,12 @@ CHECKPOINT_EVERY = 5
 
 
 def _keep(df: DataFrame, iteration: int) -> DataFrame:
-    """Materialise an iteration's table, checkpointing every few rounds."""
+    """Keep an iteration's table: a reliable checkpoint every few rounds,
+    otherwise a persisted frame that the round's own check materialises."""
     if iteration % CHECKPOINT_EVERY == 0:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def undirected_edges(pairs: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -44,21 +43,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     shortens long chains quickly.  Stops when no label changes.
     Returns (node, component, size).
     """
-    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct(), 1)
+    # Every round reads the edges, so they are computed once and checkpointed.
+    edges = _keep(edges, 0)
+    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct(), 0)
     for i in range(1, max_iterations + 1):
         offers = (edges.join(labels, "node")
                   .select(F.col("nbr").alias("node"), "label")
                   .groupBy("node").agg(F.min("label").alias("offer")))
         lowered = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                           F.col("label").alias("old")))
         jumped = (lowered.alias("l")
                   .join(lowered.alias("p"), F.col("l.label") == F.col("p.node"), "left")
                   .select(F.col("l.node").alias("node"),
                           F.least(F.col("l.label"), F.coalesce(F.col("p.label"), F.col("l.label"))).alias("label"),
-                          F.col("l.label").alias("before")))
+                          F.col("l.old").alias("old")))
         step = _keep(jumped, i + 1)
-        changed = (step.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        # One small job per round: it fills the persisted table and tells
+        # whether any label moved.
+        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()
         labels = step.select("node", "label")
         if changed == 0:
@@ -76,6 +79,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     + D/N), D being the rank held by nodes without out-edges, until the L1
     change falls under ``tolerance``.  Returns (node, rank), summing to 1.
     """
+    nodes = _keep(nodes, 0)
+    edges = _keep(edges, 0)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
