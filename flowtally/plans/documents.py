@@ -48,7 +48,7 @@ def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str, quarant
     """Traffic per address as a job: scan, quarantine, total and save.
 
     Selected documents lacking ``in_bytes`` are written to
-    ``quarantine_path`` as JSON lines (doc_id, index_name, source, reason).
+    ``quarantine_path`` (doc_id, index_name, source, reason).
     The totals are saved as ``(ip,bytes)`` text lines in ``partitions``
     files, hash-partitioned by address; the save fails if ``out_path``
     exists.  Returns the totals.
@@ -57,7 +57,7 @@ def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str, quarant
     selected = tr.select_exporters(docs, hosts, interfaces)
     (selected.where(F.col("in_bytes").isNull())
      .select("doc_id", "index_name", "source", F.lit("missing_in_bytes").alias("reason"))
-     .write.mode("append").json(quarantine_path))
+     .write.mode("append").parquet(quarantine_path))
     totals = tr.sum_by_key(tr.endpoint_bytes(selected.drop("source")), "ip", "bytes")
     write_pairs(totals, out_path, "ip", "bytes", partitions)
     return spark.read.text(out_path)

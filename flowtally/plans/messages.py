@@ -249,15 +249,17 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
     what an earlier backfill wrote for that day, so a rerun leaves no
-    duplicates.  Rejected messages go to ``quarantine_path`` with raw value
-    and reason, replaced in the same way.  The decoded messages are
+    duplicates.  Rejected messages go to ``quarantine_path/batch=backfill/``
+    with raw value and reason, replaced in the same way.  The decoded messages are
     persisted so that both outputs come from one decode.
     """
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"]).persist()
     table = prepare_lookup(reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir)))
     (fj.rejected(decoded)
-     .select(*COORDS, F.col("value").alias("raw_value"), F.col("reject_reason").alias("reason"))
-     .write.mode("overwrite").json(quarantine_path))
+     .select(*COORDS, F.col("value").alias("raw_value"), F.col("reject_reason").alias("reason"),
+             F.lit("backfill").alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(quarantine_path))
     docs = enrich_decoded(fj.valid(decoded), table)
     write_routed(docs, store_path, batch="backfill")
     decoded.unpersist()
