@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -72,6 +72,5 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") ->
     by one merge of at most n rows per partition, so no full sort happens;
     the rank is numbered over those n rows only.
     """
-    from pyspark.sql import Window
     best = df.orderBy(*order).limit(n)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))

@@ -13,7 +13,7 @@ from flowtally.functions.charsets import decode_lenient
 from flowtally.operators import text as tx
 from flowtally.operators.relational import top_n
 from flowtally.sinks.files import pair_text, write_encoded_lines, write_pairs
-from flowtally.sources.files import file_heads, read_encoded_lines, read_files
+from flowtally.sources.files import read_encoded_lines
 from flowtally.session import scratch_path
 from flowtally.sources.tables import read_table
 from flowtally.sources.text import read_lines

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import flowjson as fj
 from flowtally.operators.joins import broadcast_if_small
-from flowtally.operators.lookup import (MATCH_NONE, endpoint_key, enrich_flows as enrich, key_conflicts,
-                                        label_endpoint, lookup_endpoints, prepare_lookup, reduce_lookup)
+from flowtally.operators.lookup import (MATCH_NONE, enrich_flows as enrich, key_conflicts, lookup_endpoints,
+                                        prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
 from flowtally.sinks.files import write_routed
-from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_lookup,
-                                        read_messages, unique_messages)
+from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
+                                        read_lookup, read_messages)
 
 COORDS = list(MESSAGE_COORDINATES)
 DEFAULT_TOPICS = "flow-export-east,flow-export-west"
@@ -277,7 +277,6 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws("/", "topic", F.col("kafka_partition").cast("string"),
                     F.col("msg_offset").cast("string")).alias("doc_id"),
         "index_name", "document")
-    from flowtally.sources.messages import read_documents
     stored = read_documents(spark, data_dir).select("doc_id", "index_name", F.col("source").alias("document"))
     kept = stored.join(new.select("doc_id"), "doc_id", "left_anti")
     return kept.unionByName(new)
