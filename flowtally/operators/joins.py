@@ -19,11 +19,13 @@ def broadcast_if_small(small: DataFrame, max_rows: int | None = DEFAULT_BROADCAS
     """
     if max_rows is None:
         return small
-    kept = small.persist()
+    cached_here = not small.is_cached
+    kept = small.persist() if cached_here else small
     if kept.count() <= max_rows:
         # Cached once, so every join that broadcasts it reads the same rows.
         return F.broadcast(kept)
-    kept.unpersist()
+    if cached_here:
+        kept.unpersist()
     return small
 
 
