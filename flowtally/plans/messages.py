@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import flowjson as fj
-from flowtally.operators.joins import broadcast_if_small
-from flowtally.operators.lookup import (MATCH_NONE, enrich_flows as enrich, key_conflicts, lookup_endpoints,
-                                        prepare_lookup, reduce_lookup)
+from flowtally.operators.lookup import (MATCH_NONE, enrich_flows as enrich, key_conflicts, label_endpoint,
+                                        lookup_endpoints, prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
 from flowtally.sinks.files import write_routed
@@ -124,20 +123,16 @@ def endpoint_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_endpoint_outcomes(spark: SparkSession, data_dir: str, extra_fields: Iterable[str] = ()) -> DataFrame:
-    """Endpoints of valid messages with their lookup outcome.
+    """Endpoints of valid messages (two rows per message) with their lookup outcome.
 
-    The lookup runs on distinct endpoints and the outcome is joined back, so
-    the lookup table is probed once per endpoint, not per flow.
+    Each endpoint row is labelled in place through the size-checked lookup
+    joins, so the decoded messages are read once and never regrouped.
     """
     decoded = fj.valid(decoded_messages(spark, data_dir, ENDPOINT_FIELDS + list(extra_fields)))
     eps = _endpoints(decoded, keep=COORDS + ["event_ts"])
-    distinct_eps = eps.select("address", "port").distinct()
     table = prepare_lookup(reduce_lookup(read_lookup(spark, data_dir)))
-    labelled = lookup_endpoints(distinct_eps, table).select(
-        F.col("address").alias("l_address"), F.col("port").alias("l_port"), "matched")
-    cond = [F.col("address").eqNullSafe(F.col("l_address")), F.col("port").eqNullSafe(F.col("l_port"))]
-    return (eps.join(broadcast_if_small(labelled), cond, "left")
-            .select(*COORDS, "event_ts", "side", "address", "port", "matched"))
+    return (label_endpoint(eps, table, "address", "port", "e")
+            .select(*COORDS, "event_ts", "side", "address", "port", F.col("e_matched").alias("matched")))
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:

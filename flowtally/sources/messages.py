@@ -56,17 +56,29 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Up to this many decoded columns, copies are dropped after decoding.
+NARROW_DECODE_FIELDS = 12
+
+
 def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str],
                      extra: Iterable[str] = (), validate: bool = True) -> DataFrame:
     """Decoded messages, one row per message, with verdict columns.
 
-    Copies are dropped on the raw (coordinates, value) rows before decoding:
-    a hash aggregation over a few text columns, with partial aggregation in
-    every task, so each message is decoded once.
+    A redelivered copy repeats every column of its message, so it also
+    decodes to an identical row; dropping equal rows is exact before or
+    after decoding.  When only a few fields are wanted and the raw text is
+    not, copies are dropped after decoding, so the exchange carries the
+    narrow decoded rows instead of whole JSON messages.  Otherwise the raw
+    (coordinates, value) rows are deduplicated first and decoded once each.
+    Either way the deduplication is a hash aggregation with partial
+    aggregation in every task.
     """
+    fields = list(fields)
     keep = list(MESSAGE_COORDINATES) + [c for c in extra if c not in MESSAGE_COORDINATES]
     msgs = read_messages(spark, data_dir).select(*keep, *([] if "value" in keep else ["value"]))
-    return decode_flows(unique_messages(msgs), "value", fields=list(fields), keep=keep, validate=validate)
+    if "value" not in keep and len(fields) <= NARROW_DECODE_FIELDS:
+        return unique_messages(decode_flows(msgs, "value", fields=fields, keep=keep, validate=validate))
+    return decode_flows(unique_messages(msgs), "value", fields=fields, keep=keep, validate=validate)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
