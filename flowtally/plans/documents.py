@@ -19,7 +19,7 @@ from flowtally.functions.flowjson import (encode_flows, index_name_for_day, pars
 from flowtally.operators import graph
 from flowtally.operators import traffic as tr
 from flowtally.operators.joins import broadcast_if_small
-from flowtally.operators.lookup import enrich_flows as enrich, prepare_lookup, reduce_lookup
+from flowtally.operators.lookup import enrich_with_lookup, reduce_lookup
 from flowtally.operators.relational import top_n
 from flowtally.schemas import FLOW_FIELD_NAMES
 from flowtally.sinks.files import write_pairs, write_routed
@@ -308,10 +308,10 @@ def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataF
     changed (whether either product path differs from the stored one).
     """
     docs = decoded_documents(spark, data_dir, FLOW_FIELD_NAMES)
-    table = prepare_lookup(reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir)))
+    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     before = docs.select("*", F.col("src_product_path").alias("__old_src"),
                          F.col("dst_product_path").alias("__old_dst"))
-    after = enrich(before, table)
+    after = enrich_with_lookup(before, reduced)
     changed = (~F.col("src_product_path").eqNullSafe(F.col("__old_src"))
                | ~F.col("dst_product_path").eqNullSafe(F.col("__old_dst")))
     return encode_flows(after.withColumn("changed", changed), keep=["doc_id", "index_name", "changed"],

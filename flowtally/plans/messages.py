@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import flowjson as fj
-from flowtally.operators.lookup import (MATCH_NONE, enrich_flows as enrich, key_conflicts, label_endpoint,
+from flowtally.operators.lookup import (MATCH_NONE, enrich_with_lookup, key_conflicts, label_endpoint,
                                         lookup_endpoints, prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
+from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
 from flowtally.sinks.files import write_routed
 from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
@@ -94,8 +95,8 @@ def enrich_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both product paths of every decodable message after the lookup."""
     fields = ENDPOINT_FIELDS + ["src_product_path", "dst_product_path"]
     decoded = fj.decodable(decoded_messages(spark, data_dir, fields))
-    table = prepare_lookup(reduce_lookup(read_lookup(spark, data_dir)))
-    return enrich(decoded, table).select(*COORDS, "src_product_path", "dst_product_path")
+    return (enrich_with_lookup(decoded, reduce_lookup(read_lookup(spark, data_dir)))
+            .select(*COORDS, "src_product_path", "dst_product_path"))
 
 
 def _endpoints(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -219,13 +220,18 @@ def _enriched_documents(spark: SparkSession, data_dir: str, lookup: DataFrame |
     """Valid messages decoded, enriched, routed and rendered as documents,
     plus a ``reject_reason`` column (rejects keep raw value, no document)."""
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"])
-    table = prepare_lookup(reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir)))
-    return enrich_decoded(fj.valid(decoded), table, prefix)
+    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
+    return enrich_decoded(fj.valid(decoded), reduced, prefix)
+
 
+def enrich_decoded(valid_flows: DataFrame, reduced_lookup: DataFrame, prefix: str = "flows-",
+                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Enrich valid decoded flows and render them: coordinates, index_name, document.
 
-def enrich_decoded(valid_flows: DataFrame, table: DataFrame, prefix: str = "flows-") -> DataFrame:
-    """Enrich valid decoded flows and render them: coordinates, index_name, document."""
-    enriched = enrich(valid_flows, table)
+    ``reduced_lookup`` is the lookup reduced to one row per key; the join
+    plan follows its checked size (see ``enrich_with_lookup``).
+    """
+    enriched = enrich_with_lookup(valid_flows, reduced_lookup, max_broadcast_rows)
     routed = enriched.withColumn("index_name", fj.index_name_for_day(fj.utc_date(F.col("event_ts")), prefix))
     return fj.encode_flows(routed, keep=COORDS + ["index_name"])
 
@@ -249,13 +255,13 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     persisted so that both outputs come from one decode.
     """
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"]).persist()
-    table = prepare_lookup(reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir)))
+    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     (fj.rejected(decoded)
      .select(*COORDS, F.col("value").alias("raw_value"), F.col("reject_reason").alias("reason"),
              F.lit("backfill").alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(quarantine_path))
-    docs = enrich_decoded(fj.valid(decoded), table)
+    docs = enrich_decoded(fj.valid(decoded), reduced)
     write_routed(docs, store_path, batch="backfill")
     decoded.unpersist()
 
