@@ -97,3 +97,30 @@ def test_decode_encode_round_trip(spark, records):
         assert "extra" not in first[i]
         if isinstance(rec.get("in_bytes"), (int, float)):
             assert first[i]["in_bytes"] == int(rec["in_bytes"])
+
+
+# Values an integer field may carry on the wire, clean and dirty (made up for the test).
+dirty_ints = st.one_of(
+    st.none(), st.just(""), st.booleans(), st.integers(-2 ** 40, 2 ** 40), st.integers(-2 ** 70, 2 ** 70),
+    st.integers(-10 ** 6, 10 ** 6).map(str), st.floats(-1e10, 1e10, allow_nan=False).map(lambda f: round(f, 2)),
+    st.sampled_from(["x12", " 25 ", "+5", "1e3", "-0", "0x1F", "NaN", "25.7", "-25.7", "3000000000", "[1]"]),
+    st.lists(st.integers(0, 9), max_size=2))
+timestamps = st.one_of(st.none(), st.sampled_from([
+    "2024-12-30T23:30:00.000Z", "2025-01-01T01:00:00+08:00", "2025-01-01T01:00:00Z", "2025-01-01T01:00:00.123456-05:30",
+    "yesterday", "n/a", "2025-01-01 01:00:00Z", "2025-01-01T01:00:00", "2025-13-01T00:00:00Z", ""]),
+    st.integers(0, 2 ** 41))
+
+
+@SETTINGS
+@given(records=st.lists(st.fixed_dictionaries({}, optional={
+    "in_bytes": dirty_ints, "input_snmp": dirty_ints, "flow_seq_num": dirty_ints, "@timestamp": timestamps,
+    "host": st.sampled_from(["h", "", None])}), max_size=25),
+       raw=st.lists(st.sampled_from(["{bad", "", "not json at all", "[1,2]", "123", "null", '"s"', "{}"]), max_size=4))
+def test_reject_reasons_match_the_rules(spark, records, raw):
+    import reference_python as ref
+
+    texts = [json.dumps(r) for r in records] + raw + [None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, value string")
+    got = {r.id: r.reject_reason for r in decode_flows(df, "value", ["in_bytes"], keep=["id"]).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ref.decode(text)[0], text
