@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.flowjson import decode_flows
 from flowtally.schemas import MESSAGE_COORDINATES
-from flowtally.sources.tables import read_table
+from flowtally.sources.tables import read_table, spread
 
 MESSAGES_TABLE = "flow_messages"
 DOCUMENTS_TABLE = "flow_docs"
@@ -77,7 +77,7 @@ def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str],
     keep = list(MESSAGE_COORDINATES) + [c for c in extra if c not in MESSAGE_COORDINATES]
     msgs = read_messages(spark, data_dir).select(*keep, *([] if "value" in keep else ["value"]))
     if "value" not in keep and len(fields) <= NARROW_DECODE_FIELDS:
-        return unique_messages(decode_flows(msgs, "value", fields=fields, keep=keep, validate=validate))
+        return unique_messages(decode_flows(spread(msgs), "value", fields=fields, keep=keep, validate=validate))
     return decode_flows(unique_messages(msgs), "value", fields=fields, keep=keep, validate=validate)
 
 
@@ -93,7 +93,7 @@ def decoded_documents(spark: SparkSession, data_dir: str, fields: Iterable[str],
     Every stored document counts, copies under other ids included.  Integer
     values that do not decode are null.
     """
-    docs = docs if docs is not None else read_documents(spark, data_dir)
+    docs = spread(docs if docs is not None else read_documents(spark, data_dir))
     return decode_flows(docs, "source", fields=list(fields), keep=list(keep), validate=False)
 
 
