@@ -16,7 +16,7 @@ from flowtally.functions import flowjson as fj
 from flowtally.operators.lookup import (MATCH_NONE, enrich_with_lookup, key_conflicts, label_endpoint,
                                         lookup_endpoints, prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
-from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS
+from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
 from flowtally.sinks.files import write_routed
 from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
@@ -272,12 +272,15 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     New documents get ``doc_id = topic/partition/offset``; a new document
     replaces a stored one with the same id, other stored documents stay.
     The merge is an anti-join of the store against the new ids plus the new
-    documents, so it is idempotent.  Columns: doc_id, index_name, document.
+    documents, so it is idempotent.  The new documents are persisted and
+    their ids broadcast when their count is under the bound, so the store
+    itself is only scanned, never shuffled.  Columns: doc_id, index_name,
+    document.
     """
     new = _enriched_documents(spark, data_dir).select(
         F.concat_ws("/", "topic", F.col("kafka_partition").cast("string"),
                     F.col("msg_offset").cast("string")).alias("doc_id"),
-        "index_name", "document")
+        "index_name", "document").persist()
     stored = read_documents(spark, data_dir).select("doc_id", "index_name", F.col("source").alias("document"))
-    kept = stored.join(new.select("doc_id"), "doc_id", "left_anti")
+    kept = stored.join(broadcast_if_small(new.select("doc_id")), "doc_id", "left_anti")
     return kept.unionByName(new)
