@@ -22,6 +22,7 @@ from flowtally.operators.joins import broadcast_if_small
 from flowtally.operators.lookup import enrich_with_lookup, reduce_lookup
 from flowtally.operators.relational import top_n
 from flowtally.schemas import FLOW_FIELD_NAMES
+from flowtally.session import scratch_path
 from flowtally.sinks.files import write_pairs, write_routed
 from flowtally.sources.messages import (decoded_documents, read_documents, read_lookup)
 
@@ -41,26 +42,31 @@ def traffic_by_ip(spark: SparkSession, data_dir: str,
     return tr.traffic_by_ip(docs, hosts, interfaces)
 
 
-def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str,
+def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      quarantine_path: str | None = None,
                       hosts: Iterable[str] = tr.DEFAULT_HOSTS,
                       interfaces: Iterable[int] = tr.DEFAULT_INTERFACES,
                       partitions: int = 36) -> DataFrame:
     """Traffic per address as a job: scan, quarantine, total and save.
 
-    Selected documents lacking ``in_bytes`` are written to
-    ``quarantine_path`` (doc_id, index_name, source, reason).
-    The totals are saved as ``(ip,bytes)`` text lines in ``partitions``
-    files, hash-partitioned by address; the save fails if ``out_path``
-    exists.  Returns the totals.
+    Selected documents lacking ``in_bytes`` are appended to
+    ``quarantine_path`` (doc_id, index_name, source, reason).  The totals
+    are saved as ``(ip,bytes)`` text lines in ``partitions`` files,
+    hash-partitioned by address; the save fails if ``out_path`` exists.
+    Paths default to fresh folders below the checkpoint folder.  Returns the
+    totals (ip, bytes), persisted, so saving and returning them costs one
+    computation.
     """
+    out_path = out_path or scratch_path(spark, "traffic-by-ip")
+    quarantine_path = quarantine_path or scratch_path(spark, "traffic-quarantine")
     docs = decoded_documents(spark, data_dir, SELECTION_FIELDS, keep=["doc_id", "index_name", "source"])
     selected = tr.select_exporters(docs, hosts, interfaces)
     (selected.where(F.col("in_bytes").isNull())
      .select("doc_id", "index_name", "source", F.lit("missing_in_bytes").alias("reason"))
      .write.mode("append").parquet(quarantine_path))
-    totals = tr.sum_by_key(tr.endpoint_bytes(selected.drop("source")), "ip", "bytes")
+    totals = tr.sum_by_key(tr.endpoint_bytes(selected.drop("source")), "ip", "bytes").persist()
     write_pairs(totals, out_path, "ip", "bytes", partitions)
-    return spark.read.text(out_path)
+    return totals
 
 
 def endpoint_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

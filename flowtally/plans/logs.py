@@ -36,15 +36,17 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.word_count(read_log_lines(spark, data_dir).select("value"))
 
 
-def word_count_job(spark: SparkSession, lines_path: str, out_path: str, partitions: int = 2,
+def word_count_job(spark: SparkSession, lines_path: str, out_path: str | None = None, partitions: int = 2,
                    min_partitions: int | None = 3) -> DataFrame:
     """Count the tokens of the text files under ``lines_path`` and save them.
 
     The counts are saved as ``(word,n)`` lines in ``partitions`` files,
-    hash-partitioned by word; the save fails if ``out_path`` exists.
-    Returns the counts.
+    hash-partitioned by word; the save fails if ``out_path`` exists (default:
+    a fresh folder below the checkpoint folder).  Returns the counts (word,
+    n), persisted, so saving and returning them costs one computation.
     """
-    counts = tx.word_count(read_lines(spark, lines_path, min_partitions))
+    out_path = out_path or scratch_path(spark, "word-count")
+    counts = tx.word_count(read_lines(spark, lines_path, min_partitions)).persist()
     write_pairs(counts, out_path, "word", "n", partitions)
     return counts
 

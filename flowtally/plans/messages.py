@@ -19,8 +19,9 @@ from flowtally.operators.profile import partition_profile as profile
 from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
 from flowtally.sinks.files import write_routed
+from flowtally.session import scratch_path
 from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
-                                        read_lookup, read_messages)
+                                        read_index, read_lookup, read_messages)
 
 COORDS = list(MESSAGE_COORDINATES)
 DEFAULT_TOPICS = "flow-export-east,flow-export-west"
@@ -244,16 +245,22 @@ def flow_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched_documents(spark, data_dir)
 
 
-def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path: str,
-                                 quarantine_path: str, lookup: DataFrame | None = None) -> None:
+def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                                 quarantine_path: str | None = None, lookup: DataFrame | None = None
+                                 ) -> DataFrame:
     """Replay the enrichment over all stored messages into the daily indexes.
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
     what an earlier backfill wrote for that day, so a rerun leaves no
     duplicates.  Rejected messages go to ``quarantine_path/batch=backfill/``
-    with raw value and reason, replaced in the same way.  The decoded messages are
-    persisted so that both outputs come from one decode.
+    with raw value and reason, replaced in the same way.  The decoded
+    messages are persisted so that both outputs come from one decode.
+    Paths default to fresh folders below the checkpoint folder.  Returns the
+    documents as stored: topic, kafka_partition, msg_offset, index_name,
+    document.
     """
+    store_path = store_path or scratch_path(spark, "backfill-indexes")
+    quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"]).persist()
     reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     (fj.rejected(decoded)
@@ -264,6 +271,8 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     docs = enrich_decoded(fj.valid(decoded), reduced)
     write_routed(docs, store_path, batch="backfill")
     decoded.unpersist()
+    return read_index(spark, store_path).where(F.col("batch") == "backfill").select(
+        *COORDS, "index_name", "document")
 
 
 def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

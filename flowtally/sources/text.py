@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None,
+               line_sep: str | None = "\n") -> DataFrame:
     """One row per line of the text files under ``path`` (column ``value``).
 
-    ``min_partitions`` asks for at least that many input splits; the files
-    are split by size as usual otherwise.
+    Lines end at ``line_sep`` only (default ``\n``), so a carriage return
+    stays part of its line; ``line_sep=None`` also splits at ``\r`` and
+    ``\r\n``.  ``min_partitions`` asks for at least that many input
+    splits; the files are split by size as usual otherwise.
     """
     reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     df = reader.text(path)
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)

@@ -10,10 +10,11 @@ from flowtally.sources.messages import read_index
 
 def test_traffic_job_writes_36_hash_partitioned_files(spark, sf_small, scratch):
     out = f"{scratch}/traffic"
-    lines = D.traffic_by_ip_job(spark, sf_small, out, f"{scratch}/quarantine")
-    expected = sorted(f"({r.ip if r.ip is not None else 'null'},{r.bytes})"
-                      for r in D.traffic_by_ip(spark, sf_small).collect())
-    assert sorted(r.value for r in lines.collect()) == expected
+    totals = D.traffic_by_ip_job(spark, sf_small, out, f"{scratch}/quarantine")
+    expected = sorted(D.traffic_by_ip(spark, sf_small).collect())
+    assert sorted(totals.collect()) == expected
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == sorted(f"({r.ip if r.ip is not None else 'null'},{r.bytes})" for r in expected)
     files = spark.read.format("binaryFile").load(out).where(F.col("path").contains("part-")).count()
     assert files <= 36
     with pytest.raises(AnalysisException):
@@ -34,10 +35,10 @@ def test_word_count_job_saves_pairs_once(spark, sf_small, scratch):
 def test_backfill_rerun_leaves_no_duplicates(spark, sf_small, scratch):
     store, quarantine = f"{scratch}/indexes", f"{scratch}/quarantine"
     for _ in range(2):
-        M.flow_enrichment_backfill_job(spark, sf_small, store, quarantine)
+        returned = M.flow_enrichment_backfill_job(spark, sf_small, store, quarantine)
     docs = read_index(spark, store)
     expected = M.flow_enrichment_backfill(spark, sf_small)
-    assert docs.count() == expected.count()
+    assert docs.count() == expected.count() == returned.count()
     assert docs.select("topic", "kafka_partition", "msg_offset").distinct().count() == docs.count()
     assert spark.read.parquet(quarantine).count() == M.quarantine_invalid_messages(spark, sf_small).count()
     one_day = read_index(spark, store, "flows-2024.12.25", "flows-2024.12.25")
