@@ -324,12 +324,18 @@ def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataF
                         out="source_new").select("doc_id", "index_name", "source_new", "changed")
 
 
-def reenrich_job(spark: SparkSession, data_dir: str, store_path: str, lookup: DataFrame | None = None) -> None:
-    """Rewrite re-enriched documents whose product paths changed into ``store_path``.
-
-    Changed documents (doc_id, document) are written per index, replacing
-    what an earlier run of this job wrote there, so reruns do not duplicate.
+def reenrich_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                 lookup: DataFrame | None = None) -> DataFrame:
+    """Re-enrich the stored documents and rewrite those whose paths changed.
+
+    Changed documents (doc_id, document) are written per index into
+    ``store_path`` (default: a fresh folder below the checkpoint folder),
+    replacing what an earlier run of this job wrote there, so reruns do not
+    duplicate.  Returns the full report (doc_id, index_name, source_new,
+    changed), persisted, so writing and returning it costs one computation.
     """
-    out = reenrich_indexed_documents(spark, data_dir, lookup).where("changed")
-    docs = out.select("doc_id", F.col("source_new").alias("document"), "index_name")
+    store_path = store_path or scratch_path(spark, "reenriched")
+    report = reenrich_indexed_documents(spark, data_dir, lookup).persist()
+    docs = report.where("changed").select("doc_id", F.col("source_new").alias("document"), "index_name")
     write_routed(docs, store_path, batch="reenrich")
+    return report

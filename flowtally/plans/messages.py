@@ -293,3 +293,21 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_documents(spark, data_dir).select("doc_id", "index_name", F.col("source").alias("document"))
     kept = stored.join(broadcast_if_small(new.select("doc_id")), "doc_id", "left_anti")
     return kept.unionByName(new)
+
+
+def index_document_upsert_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                              quarantine_path: str | None = None) -> DataFrame:
+    """Upsert newly enriched messages into a copy of the stored documents.
+
+    The merged store (doc_id, document per ``index_name`` folder) is written
+    to ``store_path`` and rejected messages with raw value and reason to
+    ``quarantine_path`` (defaults: fresh folders below the checkpoint
+    folder).  Returns the merged store as written: doc_id, index_name,
+    document.
+    """
+    store_path = store_path or scratch_path(spark, "upserted-store")
+    quarantine_path = quarantine_path or scratch_path(spark, "upsert-quarantine")
+    (quarantine_invalid_messages(spark, data_dir)
+     .write.mode("errorifexists").parquet(quarantine_path))
+    write_routed(index_document_upsert(spark, data_dir), store_path)
+    return read_index(spark, store_path).select("doc_id", "index_name", "document")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.operators.relational import count_by
 from flowtally.schemas import TRIP_SCHEMA
+from flowtally.session import scratch_path
 from flowtally.sinks.files import write_index
 from flowtally.sources.messages import read_index
 from flowtally.sources.tables import read_table
@@ -39,7 +40,13 @@ def trip_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_documents(read_trips(spark, data_dir))
 
 
-def trip_indexing_job(spark: SparkSession, data_dir: str, store_path: str, index: str = TRIP_INDEX) -> DataFrame:
-    """Append every trip to ``index`` under ``store_path``; returns the index's documents."""
+def trip_indexing_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                      index: str = TRIP_INDEX) -> DataFrame:
+    """Append every trip to ``index`` under ``store_path`` and read the index back.
+
+    The index folder is created on first write; the store defaults to a
+    fresh folder below the checkpoint folder.  Returns index_name, document.
+    """
+    store_path = store_path or scratch_path(spark, "trip-index")
     write_index(read_trips(spark, data_dir), store_path, index)
     return read_index(spark, store_path, index, index).select("index_name", "document")

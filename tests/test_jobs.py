@@ -46,9 +46,9 @@ def test_backfill_rerun_leaves_no_duplicates(spark, sf_small, scratch):
 
 
 def test_reenrich_job_writes_changed_documents(spark, sf_small, scratch):
-    D.reenrich_job(spark, sf_small, f"{scratch}/re")
+    report = D.reenrich_job(spark, sf_small, f"{scratch}/re")
     changed = D.reenrich_indexed_documents(spark, sf_small).where("changed").count()
-    assert read_index(spark, f"{scratch}/re").count() == changed
+    assert read_index(spark, f"{scratch}/re").count() == changed == report.where("changed").count()
 
 
 def test_trip_index_appends(spark, sf_small, scratch):
@@ -57,6 +57,9 @@ def test_trip_index_appends(spark, sf_small, scratch):
     assert second == 2 * first == 2 * spark.read.parquet(f"{sf_small}/trips.parquet").count()
 
 
-def test_upsert_is_idempotent(spark, sf_small):
+def test_upsert_is_idempotent(spark, sf_small, scratch):
     merged = M.index_document_upsert(spark, sf_small)
     assert merged.select("doc_id").distinct().count() == merged.count()
+    stored = M.index_document_upsert_job(spark, sf_small, f"{scratch}/store", f"{scratch}/q")
+    assert sorted(stored.collect()) == sorted(merged.select("doc_id", "index_name", "document").collect())
+    assert spark.read.parquet(f"{scratch}/q").count() == M.quarantine_invalid_messages(spark, sf_small).count()
