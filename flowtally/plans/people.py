@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from flowtally.operators.relational import count_by, derive, filter_rows, format_rows, project, run_sql
 from flowtally.schemas import PEOPLE_SCHEMA
+from flowtally.session import scratch_path
 from flowtally.sources.tables import read_table
 from flowtally.sources.text import read_json_lines
 
@@ -29,6 +30,15 @@ def read_people_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return read_json_lines(spark, path)
 
 
+def read_people_reporting(spark: SparkSession, path: str, malformed_path: str | None = None) -> DataFrame:
+    """People rows of a JSON-lines file; lines that are not JSON objects are
+    written to ``malformed_path`` (default: a fresh folder below the
+    checkpoint folder) as a report, and give no row."""
+    rows, malformed = read_people_file(spark, path)
+    malformed.write.mode("errorifexists").text(malformed_path or scratch_path(spark, "people-malformed"))
+    return rows
+
+
 def people_rows_text(people: DataFrame, sep: str = ";") -> DataFrame:
     """Every people row as one ``sep``-joined line (nulls as ``null``)."""
     return format_rows(people, sep)

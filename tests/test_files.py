@@ -44,3 +44,15 @@ def test_pair_and_row_text(spark, scratch):
     assert sorted(r.value for r in spark.read.text(f"{scratch}/pairs").collect()) == ["(,1)", "(a,2)", "(null,5)"]
     people = spark.createDataFrame([(None, "Ari"), (12, "Bo")], "age bigint, name string")
     assert sorted(r.value for r in format_rows(people).collect()) == ["12;Bo", "null;Ari"]
+
+
+def test_people_file_reports_malformed_lines(spark, scratch):
+    from flowtally.plans.people import people_rows_text, read_people_reporting
+
+    # Made-up people lines, two of them deliberately broken.
+    lines = ['{"name":"Ari","age":30}', '{"age":12}', '{"name": "Bo", "age": 4', "not json", '{"name":" Zoë ","team":"x"}']
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(f"{scratch}/in")
+    rows = read_people_reporting(spark, f"{scratch}/in", f"{scratch}/bad")
+    assert rows.columns == ["age", "name", "team"]
+    assert sorted(r.value for r in people_rows_text(rows).collect()) == ["12;null;null", "30;Ari;null", "null; Zoë ;x"]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/bad").collect()) == sorted(['{"name": "Bo", "age": 4', "not json"])
