@@ -8,6 +8,7 @@ size per key is bounded by the number of hours or areas, not by flows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ def _hourly_address_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = parse_timestamp(F.col("`@timestamp`"))
     timed = docs.where(ts.isNotNull()).withColumn("hour", utc_hour(ts))
     credits = tr.endpoint_bytes(timed, keep=["hour"]).where(F.col("ip").isNotNull())
-    return credits.groupBy("ip", "hour").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("flows"))
+    # Read twice (profile and scores); kept so the documents are decoded once.
+    return (credits.groupBy("ip", "hour").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("flows"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def traffic_anomaly_scores(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
@@ -58,7 +61,10 @@ def exporter_traffic_forecast(spark: SparkSession, data_dir: str, history_days:
               .groupBy("host", utc_hour(ts).alias("hour"))
               .agg(F.coalesce(F.sum(F.col("in_bytes").cast("bigint")), F.lit(0)).alias("bytes")))
     day = F.floor(F.unix_seconds("hour") / 86400)
-    with_day = hourly.withColumn("day", day).withColumn("hod", F.hour(F.col("hour")))
+    hod = (F.unix_seconds("hour") % 86400 / 3600).cast("int")
+    # Read three times below; kept so the documents are decoded once.
+    with_day = (hourly.withColumn("day", day).withColumn("hod", hod)
+                .persist(StorageLevel.MEMORY_AND_DISK))
     last = with_day.groupBy("host").agg(F.max("day").alias("last_day"))
     recent = (with_day.join(last, "host")
               .where(F.col("day") > F.col("last_day") - history_days))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -283,8 +284,10 @@ def sampled_traffic_estimate(spark: SparkSession, data_dir: str, fraction: float
 
 def _address_graph(spark: SparkSession, data_dir: str):
     docs = decoded_documents(spark, data_dir, ["ipv4_src_addr", "ipv4_dst_addr"], keep=[])
+    # Nodes and edges both come from the distinct pairs; kept so the
+    # documents are decoded once.
     pairs = (docs.groupBy(F.col("ipv4_src_addr").alias("src"), F.col("ipv4_dst_addr").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("n")).drop("n"))
+             .agg(F.count(F.lit(1)).alias("n")).drop("n").persist(StorageLevel.MEMORY_AND_DISK))
     nodes = (pairs.select(F.col("src").alias("node"))
              .unionByName(pairs.select(F.col("dst").alias("node")))
              .where(F.col("node").isNotNull()).distinct())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +201,10 @@ def exporter_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct_seqs, gaps, missing.
     """
     decoded = fj.valid(decoded_messages(spark, data_dir, ["host", "flow_seq_num"]))
+    # Read three times below; kept so the messages are decoded once.
     seqs = (decoded.where(F.col("host").isNotNull() & F.col("flow_seq_num").isNotNull())
-            .select("host", F.col("flow_seq_num").alias("seq")).distinct())
+            .select("host", F.col("flow_seq_num").alias("seq")).distinct()
+            .persist(StorageLevel.MEMORY_AND_DISK))
     stats = seqs.groupBy("host").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                                      F.count(F.lit(1)).alias("distinct_seqs"))
     nxt = seqs.select("host", (F.col("seq") - 1).alias("seq"), F.lit(True).alias("has_next"))
