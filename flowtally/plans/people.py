@@ -49,6 +49,9 @@ def parse_people(lines: DataFrame, col: str = "line") -> DataFrame:
     schema = T.StructType(PEOPLE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
     parsed = lines.select(F.from_json(F.col(col), schema,
                                       {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"))
+    # A one-element generator keeps the parse from being inlined into each
+    # field reference and filter: every line is parsed once.
+    parsed = parsed.select(F.inline(F.array(F.struct("p"))))
     return (parsed.where(F.col("p").isNotNull() & F.col("p._corrupt_record").isNull())
             .select("p.age", "p.name"))
 
