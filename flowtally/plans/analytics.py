@@ -125,7 +125,8 @@ def address_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (docs.where(F.col("ipv4_src_addr").isNotNull() & F.col("ipv4_dst_addr").isNotNull()
                         & (F.col("ipv4_src_addr") != F.col("ipv4_dst_addr")))
              .groupBy("ipv4_src_addr", "ipv4_dst_addr")
-             .agg(F.coalesce(F.sum(F.col("in_bytes").cast("bigint")), F.lit(0)).alias("bytes")))
+             .agg(F.coalesce(F.sum(F.col("in_bytes").cast("bigint")), F.lit(0)).alias("bytes"))
+             .persist(StorageLevel.MEMORY_AND_DISK))  # both directions read it; decoded once
     both = pairs.select(F.col("ipv4_src_addr").alias("ip"), F.col("ipv4_dst_addr").alias("peer"), "bytes") \
         .unionByName(pairs.select(F.col("ipv4_dst_addr").alias("ip"), F.col("ipv4_src_addr").alias("peer"), "bytes"))
     return both.groupBy("ip", "peer").agg(F.sum("bytes").alias("bytes"))

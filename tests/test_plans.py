@@ -24,3 +24,24 @@ def test_enrichment_never_shuffles_flows_by_address(spark, sf_small):
     plan = _plan(M.enrich_flows(spark, sf_small))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 4
+
+
+def test_every_report_parses_its_json_once(spark, sf_small):
+    import inspect
+
+    from flowtally.plans import analytics, documents, logs, people, trips
+
+    modules = (documents, M, logs, people, trips, analytics)
+    checked = 0
+    for module in modules:
+        for name, fn in vars(module).items():
+            if (name.startswith("_") or name.endswith("_job") or not inspect.isfunction(fn)
+                    or fn.__module__ != module.__name__
+                    or list(inspect.signature(fn).parameters)[:2] != ["spark", "data_dir"]):
+                continue
+            df = fn(spark, sf_small)
+            df.write.format("noop").mode("overwrite").save()
+            plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert plan.count("from_json") + plan.count("jsontostructs") <= 1, name
+            checked += 1
+    assert checked > 40
