@@ -20,7 +20,7 @@ def test_encoded_lines_round_trip(spark, scratch):
                                                      .replace("utf-16le", "utf-16-le"))) for v in LINES)
 
 
-def test_reference_file_is_52_bytes(spark, scratch):
+def test_four_short_lines_make_52_bytes(spark, scratch):
     df = spark.createDataFrame([(v,) for v in ["hello", "world", "hello2", "world2"]], "value string").coalesce(1)
     write_encoded_lines(df, scratch, "UTF-16BE")
     files = read_files(spark, scratch).collect()
