@@ -63,3 +63,23 @@ def test_upsert_is_idempotent(spark, sf_small, scratch):
     stored = M.index_document_upsert_job(spark, sf_small, f"{scratch}/store", f"{scratch}/q")
     assert sorted(stored.collect()) == sorted(merged.select("doc_id", "index_name", "document").collect())
     assert spark.read.parquet(f"{scratch}/q").count() == M.quarantine_invalid_messages(spark, sf_small).count()
+
+
+def test_encoded_lines_job_round_trips_every_line(spark, sf_mid, scratch):
+    from collections import Counter
+
+    back = L.write_encoded_lines_job(spark, sf_mid, f"{scratch}/enc")
+    source = spark.read.parquet(f"{sf_mid}/log_lines.parquet")
+    assert Counter(r.value for r in back.collect()) == Counter(r.value for r in source.collect())
+
+
+def test_file_roundtrip_job_sizes_and_heads(spark, sf_mid, scratch):
+    lines = {}
+    for r in spark.read.parquet(f"{sf_mid}/log_lines.parquet").collect():
+        lines.setdefault(r.file_path, []).append((r.line_no, r.value))
+    got = {r.file_path: r for r in L.file_roundtrip_job(spark, sf_mid, f"{scratch}/files").collect()}
+    assert got.keys() == lines.keys()
+    for path, rows in lines.items():
+        data = "".join(v + "\n" for _, v in sorted(rows)).encode("utf-16-be")
+        assert got[path].length == len(data) and got[path].length % 2 == 0
+        assert got[path].head == data[:100].decode("utf-16-be", errors="replace")
