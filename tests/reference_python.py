@@ -94,3 +94,20 @@ def lookup(table, address, port):
     if address is not None and address in table:
         return "address", table[address]
     return "none", None
+
+
+def document(rec, table):
+    """The enriched document of a decoded record, as a dict of wire names."""
+    from flowtally.schemas import FLOW_FIELD_NAMES
+
+    out = {}
+    for side in ("src", "dst"):
+        _, pdb = lookup(table, rec.get(f"ipv4_{side}_addr"), rec.get(f"l4_{side}_port"))
+        if pdb is not None:
+            rec = {**rec, f"{side}_product_path": pdb}
+    for name in FLOW_FIELD_NAMES:
+        v = rec.get(name)
+        if v is None or v == "" or v == []:
+            continue
+        out[name] = v
+    return out

@@ -90,3 +90,39 @@ def test_validation_summary_matches_quarantine(spark, sf_small):
     summary = {(r.topic, r.outcome): r.n for r in M.message_validation_summary(spark, sf_small).collect()}
     rejected = sum(n for (_, outcome), n in summary.items() if outcome != "valid")
     assert rejected == M.quarantine_invalid_messages(spark, sf_small).count()
+
+
+def _as_numbers(doc):
+    def norm(v):
+        if isinstance(v, bool) or not isinstance(v, (int, float, str, list)):
+            return v
+        if isinstance(v, list):
+            return [norm(x) for x in v]
+        if isinstance(v, (int, float)):
+            return round(float(v), 9)
+        return v
+    return {k: norm(v) for k, v in doc.items()}
+
+
+@pytest.mark.parametrize("name", DIRS)
+def test_backfill_documents(spark, test_data_dir, name):
+    import json
+
+    from flowtally.schemas import FLOW_TYPES
+    from pyspark.sql import types as T
+
+    d = f"{test_data_dir}/{name}"
+    table = _lookup(spark, d)
+    expected = {}
+    for coord, r in _messages(spark, d).items():
+        reason, rec, ts = ref.decode(r.value)
+        if reason is None:
+            # String fields carry JSON numbers as their text, as the typed record does.
+            rec = {k: (json.dumps(v) if isinstance(v, (int, float)) and not isinstance(v, bool)
+                       and isinstance(FLOW_TYPES.get(k), T.StringType) else v) for k, v in rec.items()}
+            expected[coord] = (ref.utc_index(ts), _as_numbers(ref.document(rec, table)))
+    got = {(r.topic, r.kafka_partition, r.msg_offset): (r.index_name, _as_numbers(json.loads(r.document)))
+           for r in M.flow_enrichment_backfill(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    bad = [c for c in expected if got[c] != expected[c]]
+    assert not bad, (bad[:1], got[bad[0]] if bad else None, expected[bad[0]] if bad else None)
