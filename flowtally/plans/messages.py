@@ -191,7 +191,7 @@ def late_index_writes(spark: SparkSession, data_dir: str, prefix: str = "flows-"
 
 
 def exporter_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost export records per exporter from gaps in its sequence numbers.
+    """Lost export records per exporter, seen as gaps in its flow sequence numbers.
 
     Works on distinct (host, seq) pairs without ordering them: a number s
     opens a gap exactly when s + 1 is absent and s is not the host's last,
@@ -200,23 +200,58 @@ def exporter_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     spreads over every task.  Columns: host, first_seq, last_seq,
     distinct_seqs, gaps, missing.
     """
-    decoded = fj.valid(decoded_messages(spark, data_dir, ["host", "flow_seq_num"]))
+    return sequence_gaps(fj.valid(decoded_messages(spark, data_dir, ["host", "flow_seq_num"])))
+
+
+def sequence_gaps(valid_flows: DataFrame) -> DataFrame:
+    """Sequence-number gaps per host over decoded valid flows (see above)."""
     # Read three times below; kept so the messages are decoded once.
-    seqs = (decoded.where(F.col("host").isNotNull() & F.col("flow_seq_num").isNotNull())
+    seqs = (valid_flows.where(F.col("host").isNotNull() & F.col("flow_seq_num").isNotNull())
             .select("host", F.col("flow_seq_num").alias("seq")).distinct()
             .persist(StorageLevel.MEMORY_AND_DISK))
     stats = seqs.groupBy("host").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                                      F.count(F.lit(1)).alias("distinct_seqs"))
     nxt = seqs.select("host", (F.col("seq") - 1).alias("seq"), F.lit(True).alias("has_next"))
-    ends = (seqs.join(nxt, ["host", "seq"], "left_anti"))
+    ends = seqs.join(nxt, ["host", "seq"], "left_anti")
     gap_starts = (ends.join(stats.select("host", "last_seq"), "host")
                   .where(F.col("seq") < F.col("last_seq"))
                   .groupBy("host").agg(F.count(F.lit(1)).alias("gaps")))
-    out = stats.join(gap_starts, "host", "left").select(
+    return stats.join(gap_starts, "host", "left").select(
         "host", "first_seq", "last_seq", "distinct_seqs",
         F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
         (F.col("last_seq") - F.col("first_seq") + 1 - F.col("distinct_seqs")).cast("bigint").alias("missing"))
-    return out
+
+
+def exporter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monitoring row per exporter: volume, rejects, late arrivals, lost records.
+
+    The exporter is the record's ``host``, or for a message that cannot be
+    decoded the address the producer keyed it by (``msg_key``).  Columns:
+    exporter, messages, valid, null_value, malformed_json, bad_integer,
+    bad_timestamp, late (valid messages arriving after their event's UTC
+    day), gaps and missing (from the sequence numbers of valid messages).
+    All counts come from one decode of the messages.
+    """
+    decoded = decoded_messages(spark, data_dir, ["host", "flow_seq_num"], extra=["msg_key", "kafka_ts"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    exporter = F.coalesce(F.col("host"), F.col("msg_key"))
+    late = (F.col("reject_reason").isNull()
+            & (fj.utc_date(F.col("kafka_ts")) > fj.utc_date(F.col("event_ts"))))
+
+    def reason_count(reason: str):
+        return F.count(F.when(F.col("reject_reason") == reason, 1)).alias(reason)
+
+    counts = (decoded.groupBy(exporter.alias("exporter"))
+              .agg(F.count(F.lit(1)).alias("messages"),
+                   F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("valid"),
+                   reason_count(fj.REASON_NULL_VALUE), reason_count(fj.REASON_MALFORMED),
+                   reason_count(fj.REASON_BAD_INTEGER), reason_count(fj.REASON_BAD_TIMESTAMP),
+                   F.count(F.when(late, 1)).alias("late")))
+    gaps = sequence_gaps(fj.valid(decoded)).select(F.col("host").alias("exporter"), "gaps", "missing")
+    return (counts.join(gaps, counts.exporter.eqNullSafe(gaps.exporter), "left")
+            .select(counts.exporter, "messages", "valid", "null_value", "malformed_json", "bad_integer",
+                    "bad_timestamp", "late", F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
+                    F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing")))
 
 
 def _enriched_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None,

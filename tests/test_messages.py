@@ -126,3 +126,22 @@ def test_backfill_documents(spark, test_data_dir, name):
     assert got.keys() == expected.keys()
     bad = [c for c in expected if got[c] != expected[c]]
     assert not bad, (bad[:1], got[bad[0]] if bad else None, expected[bad[0]] if bad else None)
+
+
+@pytest.mark.parametrize("name", DIRS)
+def test_exporter_health_report_adds_up(spark, test_data_dir, name):
+    d = f"{test_data_dir}/{name}"
+    rows = M.exporter_health_report(spark, d).collect()
+    summary = {}
+    for r in M.message_validation_summary(spark, d).collect():
+        summary[r.outcome] = summary.get(r.outcome, 0) + r.n
+    assert sum(r.messages for r in rows) == sum(summary.values())
+    assert sum(r.valid for r in rows) == summary.get("valid", 0)
+    for reason in ("null_value", "malformed_json", "bad_integer", "bad_timestamp"):
+        assert sum(r[reason] for r in rows) == summary.get(reason, 0)
+    for r in rows:
+        assert r.messages == r.valid + r.null_value + r.malformed_json + r.bad_integer + r.bad_timestamp
+    gaps = {r.host: (r.gaps, r.missing) for r in M.exporter_sequence_gaps(spark, d).collect()}
+    assert {r.exporter: (r.gaps, r.missing) for r in rows if r.exporter in gaps} == gaps
+    late = sum(r.late for r in M.late_index_writes(spark, d).collect())
+    assert sum(r.late for r in rows) == late
