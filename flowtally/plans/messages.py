@@ -69,11 +69,11 @@ def route_by_processing_day(spark: SparkSession, data_dir: str, as_of: str | Non
                             prefix: str = "flows-") -> DataFrame:
     """Index name from the processing day, pinned by ``as_of`` for replays.
 
-    With ``as_of=None`` the current date of the batch is used.
+    With ``as_of=None`` the current UTC date at query time is used.
     """
     decoded = decoded_messages(spark, data_dir, [])
     day = (processing_day_index(as_of, prefix) if as_of is not None
-           else fj.index_name_for_day(F.current_date(), prefix))
+           else fj.index_name_for_day(fj.utc_date(F.current_timestamp()), prefix))
     return decoded.where(F.col("is_object")).select(*COORDS, day.alias("index_name"))
 
 
