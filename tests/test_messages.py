@@ -145,3 +145,13 @@ def test_exporter_health_report_adds_up(spark, test_data_dir, name):
     assert {r.exporter: (r.gaps, r.missing) for r in rows if r.exporter in gaps} == gaps
     late = sum(r.late for r in M.late_index_writes(spark, d).collect())
     assert sum(r.late for r in rows) == late
+
+
+def test_processing_day_defaults_to_today_utc(spark, sf_small):
+    import datetime as dt
+
+    today = "flows-" + dt.datetime.now(dt.timezone.utc).strftime("%Y.%m.%d")
+    names = {r.index_name for r in M.route_by_processing_day(spark, sf_small, as_of=None).collect()}
+    assert names == {today}
+    pinned = {r.index_name for r in M.route_by_processing_day(spark, sf_small).collect()}
+    assert pinned == {"flows-2025.01.05"}
