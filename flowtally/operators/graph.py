@@ -1,29 +1,23 @@
 """Graph analytics over the who-talks-to-whom graph of addresses.
 
-Both algorithms iterate joins and aggregations over an edge table.  The
-working tables are persisted per iteration and checkpointed to the session's
-checkpoint folder every few iterations, so lineage stays short and a lost
-executor costs at most a few iterations of recomputation.
+Both algorithms iterate joins and aggregations over an edge table.  Every
+iteration reads the previous working table more than once, so without a cut
+the query plan would double each round; each round's table is therefore
+written as a reliable checkpoint in the session's checkpoint folder, which
+keeps plans small and means a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.session import checkpoint_root
 
-CHECKPOINT_EVERY = 5
-
-
-def _keep(df: DataFrame, iteration: int) -> DataFrame:
-    """Keep an iteration's table: a reliable checkpoint every few rounds,
-    otherwise a persisted frame that the round's own check materialises."""
-    if iteration % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _keep(df: DataFrame) -> DataFrame:
+    """Materialise a round's table as a reliable checkpoint (cuts lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def undirected_edges(pairs: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -44,8 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     Returns (node, component, size).
     """
     # Every round reads the edges, so they are computed once and checkpointed.
-    edges = _keep(edges, 0)
-    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct(), 0)
+    edges = _keep(edges)
+    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct())
     for i in range(1, max_iterations + 1):
         offers = (edges.join(labels, "node")
                   .select(F.col("nbr").alias("node"), "label")
@@ -58,11 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
                   .select(F.col("l.node").alias("node"),
                           F.least(F.col("l.label"), F.coalesce(F.col("p.label"), F.col("l.label"))).alias("label"),
                           F.col("l.old").alias("old")))
-        step = _keep(jumped, i + 1)
-        # One small job per round: it fills the persisted table and tells
-        # whether any label moved.
+        step = _keep(jumped)
         changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
         labels = step.select("node", "label")
         if changed == 0:
             break
@@ -79,8 +70,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     + D/N), D being the rank held by nodes without out-edges, until the L1
     change falls under ``tolerance``.  Returns (node, rank), summing to 1.
     """
-    nodes = _keep(nodes, 0)
-    edges = _keep(edges, 0)
+    nodes = _keep(nodes)
+    edges = _keep(edges)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -88,7 +79,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     state = (nodes.join(outdeg, nodes.node == outdeg.src, "left")
              .select("node", F.coalesce("outdeg", F.lit(0)).alias("outdeg"),
                      F.lit(1.0 / n).alias("rank")))
-    state = _keep(state, 1)
+    state = _keep(state)
     dangling = state.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     weighted = edges.select(F.col("src").alias("node"), "dst")
     for i in range(1, max_iterations + 1):
@@ -100,10 +91,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                .select("node", "outdeg",
                        (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("prev")))
-        nxt = _keep(nxt, i + 1)
+        nxt = _keep(nxt)
         stats = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
                         F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))).alias("dangling")).first()
-        state.unpersist()
         state = nxt.select("node", "outdeg", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
