@@ -155,3 +155,26 @@ def test_processing_day_defaults_to_today_utc(spark, sf_small):
     assert names == {today}
     pinned = {r.index_name for r in M.route_by_processing_day(spark, sf_small).collect()}
     assert pinned == {"flows-2025.01.05"}
+
+
+def test_hourly_exporter_traffic_matches_python(spark, sf_small):
+    import datetime as dt
+    import json
+
+    from flowtally.plans import documents as D
+
+    expected = {}
+    for r in spark.read.parquet(f"{sf_small}/flow_docs.parquet").collect():
+        doc = json.loads(r.source)
+        ts = ref.parse_ts(doc.get("@timestamp"))
+        if ts is None:
+            continue
+        hour = ts.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        _, b = ref.int_value(doc.get("in_bytes"), "in_bytes")
+        flows, total = expected.get((doc.get("host"), hour), (0, 0))
+        expected[(doc.get("host"), hour)] = (flows + 1, total + (b or 0))
+    got = {}
+    for r in D.hourly_exporter_traffic(spark, sf_small).collect():
+        hour = r.hour.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.hour.tzinfo else r.hour
+        got[(r.host, hour)] = (r.flows, r.bytes)
+    assert got == expected
