@@ -52,3 +52,18 @@ def test_distinct_tokens(spark, sf_mid):
     exact = tokenize(lines, "value").select("word").distinct().count()
     est = L.approx_distinct_tokens(spark, sf_mid).first().distinct_est
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_sampled_estimate_scales_the_sample(spark, sf_mid):
+    from flowtally.sources.messages import read_documents
+
+    rows = D.sampled_traffic_estimate(spark, sf_mid).collect()
+    total_docs = read_documents(spark, sf_mid).count()
+    sampled = sum(r.sampled for r in rows)
+    # A 1% Bernoulli sample: within five standard deviations of its mean.
+    mean = 0.01 * total_docs
+    assert abs(sampled - mean) <= 5 * (mean * 0.99) ** 0.5 + 1
+    for r in rows:
+        assert r.bytes_est >= 0 and r.sampled > 0
+    again = {r.host: (r.sampled, r.bytes_est) for r in D.sampled_traffic_estimate(spark, sf_mid).collect()}
+    assert again == {r.host: (r.sampled, r.bytes_est) for r in rows}
