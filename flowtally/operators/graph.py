@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtally.session import checkpoint_root
 
+
 def _keep(df: DataFrame) -> DataFrame:
     """Materialise a round's table as a reliable checkpoint (cuts lineage)."""
     checkpoint_root(df.sparkSession)
@@ -28,37 +29,47 @@ def undirected_edges(pairs: DataFrame, a: str = "src", b: str = "dst") -> DataFr
     return fwd.unionByName(back).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def star_edges(edges: DataFrame, a: str = "node", b: str = "nbr") -> DataFrame:
+    """(node, root): every node that has an edge, with the smallest node it reaches.
+
+    Alternates two steps until nothing changes.  The first links every larger
+    neighbour of a node to the smallest one around it, the second does the same
+    for the smaller neighbours.  Both keep components as they are and flatten
+    them to stars in a number of rounds that grows with the logarithm of the
+    longest path.  Each step joins the pairs with one minimum per node, so the
+    pairs of a hub can be split over tasks; no node's neighbours are collected.
+    Roots are not listed.
+    """
+    pairs = _keep(edges.where(F.col(a) != F.col(b))
+                  .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("nbr")).distinct())
+    before = None
+    while True:
+        mark = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "nbr").cast("decimal(38,0)"))).first()
+        if mark == before:
+            return pairs.withColumnRenamed("nbr", "root")
+        before = mark
+        both = pairs.unionByName(pairs.select(F.col("nbr").alias("node"), F.col("node").alias("nbr")))
+        lowest = both.groupBy("node").agg(F.least(F.min("nbr"), F.col("node")).alias("low"))
+        large = (both.where("nbr > node").join(lowest, "node")
+                 .select(F.col("nbr").alias("node"), F.col("low").alias("nbr")).distinct())
+        large = _keep(large)
+        lowest = large.groupBy("node").agg(F.min("nbr").alias("low"))
+        small = (large.join(lowest, "node").where("nbr != low")
+                 .select(F.col("nbr").alias("node"), F.col("low").alias("nbr")))
+        pairs = _keep(small.unionByName(lowest.withColumnRenamed("low", "nbr")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable from it.
 
-    ``nodes`` has column ``node``; ``edges`` has (node, nbr) in both
-    directions.  Each round lowers a node's label to the smallest label among
-    its neighbours, then jumps every label to its own label's label, which
-    shortens long chains quickly.  Stops when no label changes.
+    ``nodes`` has column ``node``; ``edges`` has (node, nbr) in any direction.
     Returns (node, component, size).
     """
-    # Every round reads the edges, so they are computed once and checkpointed.
-    edges = _keep(edges)
-    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct())
-    for i in range(1, max_iterations + 1):
-        offers = (edges.join(labels, "node")
-                  .select(F.col("nbr").alias("node"), "label")
-                  .groupBy("node").agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           F.col("label").alias("old")))
-        jumped = (lowered.alias("l")
-                  .join(lowered.alias("p"), F.col("l.label") == F.col("p.node"), "left")
-                  .select(F.col("l.node").alias("node"),
-                          F.least(F.col("l.label"), F.coalesce(F.col("p.label"), F.col("l.label"))).alias("label"),
-                          F.col("l.old").alias("old")))
-        step = _keep(jumped)
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    stars = star_edges(edges)
+    labels = (nodes.select("node").distinct().join(stars, "node", "left")
+              .select("node", F.coalesce("root", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,

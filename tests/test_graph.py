@@ -50,3 +50,11 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for name in names:
         assert abs(got[name] - r[idx[name]]) < 1e-9
+
+
+def test_long_shuffled_path_is_one_component(spark):
+    order = np.random.default_rng(3).permutation(1000).tolist()
+    pairs = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.range(1001).withColumnRenamed("id", "node")
+    got = {r.node: (r.component, r.size) for r in connected_components(nodes, undirected_edges(pairs)).collect()}
+    assert got == {**{n: (0, 1000) for n in range(1000)}, 1000: (1000, 1)}
