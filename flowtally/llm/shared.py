@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.session import checkpoint_root, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_500
 
 
 def held(df: DataFrame) -> DataFrame:
