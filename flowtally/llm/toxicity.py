@@ -103,7 +103,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: in
     ahead, ahead_bias = weights, bias
     top = np.ones(x.shape[1], np.float32)  # direction of the steepest curvature, by power iteration
     for _ in range(20):
-        top = x.T @ (x @ (top / np.linalg.norm(top)))
+        top = x.T @ (x @ (top / (np.linalg.norm(top) + 1e-9)))
     rate = 3.0 / (np.linalg.norm(top) / len(y) + 1)
     for step in range(1, steps + 1):
         error = 1 / (1 + np.exp(-(x @ ahead + ahead_bias))) - y
