@@ -67,14 +67,27 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _list_stretches(length: int):
+    """The stretches of all texts.  Of equal ones in a batch, all but the earliest are copies for certain."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in chunks(batch["text"]):
-                row, start, count, anchor, content = stretches(data, offsets, length)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(row + first)), pa.array(start * _COUNT + count),
-                     pa.array(anchor.astype(np.uint64).view(np.int64)),
-                     pa.array(content.astype(np.uint64).view(np.int64))], ["id", "place", "anchor", "content"])
+            found = [(row + first, *rest) for first, _, data, offsets in chunks(batch["text"])
+                     for row, *rest in [stretches(data, offsets, length)]]
+            if not found:
+                continue
+            row, start, count, anchor, content = (np.concatenate(x) for x in zip(*found))
+            anchor, content = (x.astype(np.uint64).view(np.int64) for x in (anchor, content))
+            ids = batch["id"].dictionary_encode()
+            rank = np.argsort(np.argsort(ids.dictionary.to_numpy(zero_copy_only=False)))[ids.indices.to_numpy()]
+            order = np.lexsort((rank[row] * (1 << 40) + start, content + 3 * anchor))
+            copied = np.zeros(len(row), bool)
+            same = np.ones(max(0, len(row) - 1), bool)
+            for x in (anchor, content):
+                same &= x[order[1:]] == x[order[:-1]]
+            same_place = (rank[row[order[1:]]] == rank[row[order[:-1]]]) & (start[order[1:]] == start[order[:-1]])
+            copied[order[1:]] = same & ~same_place
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(row)), pa.array(start * _COUNT + count), pa.array(anchor),
+                 pa.array(content), pa.array(copied)], ["id", "place", "anchor", "content", "copied"])
 
     return run
 
@@ -82,12 +95,14 @@ def _list_stretches(length: int):
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks whole copies, and the stretches that must be compared in detail.
 
-    Rows come in the order of anchor, content, id and place.  The first row of
-    a content stands for it.  It needs a comparison when its anchor has other
+    Rows already known as copies pass through.  The others come in the order
+    of anchor, content, id and place.  The first row of a content stands for it.  It needs a comparison when its anchor has other
     contents too; the row carried over from batch to batch may still get one.
     """
     carried, open_ = None, False
     for batch in batches:
+        yield batch.filter(batch["copied"]).select(["id", "place", "anchor", "copied"])
+        batch = batch.filter(pc.invert(batch["copied"]))
         if not batch.num_rows:
             continue
         rows = batch if carried is None else pa.Table.from_batches([carried, batch]).combine_chunks().to_batches()[0]
@@ -196,8 +211,10 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     """
     rows = _rows(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
-    listed = rows.mapInArrow(_list_stretches(length), f"id {kind}, place long, anchor long, content long")
-    settled = written(listed.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "place")
+    listed = rows.mapInArrow(_list_stretches(length), f"id {kind}, place long, anchor long, content long, copied boolean")
+    # Known copies need no partner, so they are dealt evenly instead of by their anchor.
+    target = F.when(F.col("copied"), F.xxhash64("id", "place")).otherwise(F.col("anchor"))
+    settled = written(listed.repartition(target).sortWithinPartitions("anchor", "content", "id", "place")
                       .mapInArrow(_settle, f"id {kind}, place long, anchor long, copied boolean"), "stretches")
     wanted = (settled.where("not copied").groupBy("id")
               .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
