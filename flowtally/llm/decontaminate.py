@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import WORD
+from flowtally.llm.shared import WORD, in_small_batches
 from flowtally.llm.textbatch import LOWER, chunks, span_hashes, tokens, window_hashes
 from flowtally.sources.tables import read_table
 
@@ -154,7 +154,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     items = (items.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text"))
              .where(F.col("item_id").isNotNull() & (words > 0)).distinct())
     passes = 1 + (items.agg(F.sum(words)).first()[0] or 0) // pass_words
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in [rows.schema["id"], items.schema["item_id"]]}
     schema = (f"id {kinds['id']}, item_id {kinds['item_id']}, item_words long, matched_words long, tiles long, "
               "coverage double")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import held
+from flowtally.llm.shared import held, in_small_batches
 
 
 def fold(id_col: Column, folds: int) -> Column:
@@ -27,7 +27,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int,
     drawn = (labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.min(label).cast("int").alias("label"))
              .orderBy(F.xxhash64("id"), "id").limit(limit))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return held(texts.join(F.broadcast(drawn), "id").select("text", "label"))
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import held
+from flowtally.llm.shared import held, in_small_batches
 from flowtally.sources.tables import read_table
 
 MIN_LINES = 3
@@ -86,7 +86,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, id_col: s
     text stays null and has no lines; an empty text is one empty line.  Ids
     must be unique but for repeated rows; rows of null id keep their text.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     starts = (repeated_runs(docs, min_lines, id_col, text_col).groupBy("id")
               .agg(F.collect_list(F.col("line").cast("long")).alias("starts")))
     kind = rows.schema["id"].dataType.simpleString()

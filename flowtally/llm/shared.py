@@ -9,6 +9,17 @@ from flowtally.session import checkpoint_root, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 2_500
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling its session to hand texts to Python a few megabytes at a time.
+
+    Spark's own limit counts rows first, and ten thousand long texts are more
+    than a worker should hold.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
 
 
 def held(df: DataFrame) -> DataFrame:

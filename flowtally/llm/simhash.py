@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import held
+from flowtally.llm.shared import held, in_small_batches
 from flowtally.operators.graph import star_edges
 from flowtally.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), F.arrow_udf(run, "long")(text_col).alias("bits"))
+    return in_small_batches(docs).select(F.col(id_col).alias("id"), F.arrow_udf(run, "long")(text_col).alias("bits"))
 
 
 def block_masks(distance: int, rows: int) -> list[int]:

@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import written
+from flowtally.llm.shared import in_small_batches, written
 from flowtally.llm.suffixsort import sorted_suffixes
 from flowtally.llm.textbatch import chunks, span_hashes
 from flowtally.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 20
+SHARD = 3 << 19  # bytes of stretches whose suffixes are sorted together, but for one anchor's
 PIECE = 1 << 22  # start positions handled at once; must stay under 2**24
 
 # A stretch's place packs its first start and the number of starts.
@@ -170,34 +171,53 @@ def later_starts(text: np.ndarray, strings: np.ndarray, order: np.ndarray, lengt
     return strings[ranked[by_age[later]]]
 
 
+def _later_parts(table: pa.Table, length: int) -> pa.RecordBatch:
+    """(id, place): the strings in a table of stretches that stand earlier in it too."""
+    parts = table["part"].combine_chunks().cast(pa.large_binary())
+    bounds = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
+    text = np.frombuffer(parts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+    bounds = bounds - bounds[0]
+    count = np.diff(bounds) - length + 1
+    part = np.repeat(np.arange(len(count)), count)
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    ids = table["id"].combine_chunks()
+    rank = ids.dictionary_encode()
+    age = np.argsort(np.argsort(rank.dictionary.to_numpy(zero_copy_only=False)))[rank.indices.to_numpy()]
+    start = table["start"].to_numpy()
+    age = np.lexsort((start[part] + step, age[part]))
+    order = np.empty(len(age), np.int64)
+    order[age] = np.arange(len(age))
+    gone = np.sort(later_starts(text, bounds[part] + step, order, length))
+    owner = np.searchsorted(bounds, gone, "right") - 1
+    begin = np.flatnonzero(np.r_[True, (np.diff(gone) != 1) | (np.diff(owner) != 0)][:len(gone)])
+    run_length = np.diff(np.r_[begin, len(gone)])
+    owner, where = owner[begin], gone[begin]
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(owner)), pa.array((start[owner] + where - bounds[owner]) * _COUNT + run_length)],
+        ["id", "place"])
+
+
 def _compare(length: int):
+    """Compares stretches that come in the order of their anchors, about ``SHARD`` bytes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is None:
-            return
-        parts = table["part"].combine_chunks().cast(pa.large_binary())
-        bounds = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
-        text = np.frombuffer(parts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
-        bounds = bounds - bounds[0]
-        count = np.diff(bounds) - length + 1
-        part = np.repeat(np.arange(len(count)), count)
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        ids = table["id"].combine_chunks()
-        rank = ids.dictionary_encode()
-        age = np.argsort(np.argsort(rank.dictionary.to_numpy(zero_copy_only=False)))[rank.indices.to_numpy()]
-        start = table["start"].to_numpy()
-        age = np.lexsort((start[part] + step, age[part]))
-        order = np.empty(len(age), np.int64)
-        order[age] = np.arange(len(age))
-        gone = np.sort(later_starts(text, bounds[part] + step, order, length))
-        owner = np.searchsorted(bounds, gone, "right") - 1
-        new = np.r_[True, (np.diff(gone) != 1) | (np.diff(owner) != 0)][:len(gone)]
-        begin = np.flatnonzero(new)
-        run_length = np.diff(np.r_[begin, len(gone)])
-        owner, where = owner[begin], gone[begin]
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(owner)), pa.array((start[owner] + where - bounds[owner]) * _COUNT + run_length)],
-            ["id", "place"])
+        waiting, size = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            waiting.append(batch)
+            size += batch.nbytes
+            if size < SHARD or waiting[0]["anchor"][0] == batch["anchor"][-1]:
+                continue
+            table = pa.Table.from_batches(waiting)
+            anchor = table["anchor"].to_numpy()
+            last = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
+            if last:
+                yield _later_parts(table.slice(0, last), length)
+                # a copy, so that the batches before it can be freed
+                waiting = table.slice(last).take(np.arange(len(anchor) - last)).to_batches()
+                size = sum(b.nbytes for b in waiting)
+        if size:
+            yield _later_parts(pa.Table.from_batches(waiting), length)
 
     return run
 
@@ -220,13 +240,14 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
               .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
     compared = (rows.join(wanted, "id")
                 .mapInArrow(_cut_out(length), f"id {kind}, anchor long, start long, part binary")
-                .repartition("anchor").mapInArrow(_compare(length), f"id {kind}, place long"))
+                .repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_compare(length), f"id {kind}, place long"))
     return settled.where("copied").select("id", "place").unionByName(compared).select(
         "id", F.expr(f"place div {_COUNT}").alias("start"), (F.col("place") % _COUNT).alias("count"))
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"),
+    return in_small_batches(docs).select(F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
