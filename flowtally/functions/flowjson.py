@@ -105,7 +105,7 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
     parsed = df.select(
         *[F.col(f"`{c}`") for c in keep],
         F.col(col).alias("__text"),
-        F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_PARSED),
+        F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}).alias(_PARSED),
     )
     # The optimizer would otherwise inline the parse into every field
     # reference and into filters pushed below it, parsing each record once

@@ -108,5 +108,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         state = nxt.select("node", "outdeg", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return state.select("node", "rank")
+            return state.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} rounds")

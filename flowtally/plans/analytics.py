@@ -28,7 +28,7 @@ def _hourly_address_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def traffic_anomaly_scores(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+def traffic_anomaly_scores(spark: SparkSession, data_dir: str, min_hours: int = 1) -> DataFrame:
     """Score each address-hour against that address's own hourly profile.
 
     The profile is the mean and standard deviation of the address's bytes
@@ -47,12 +47,12 @@ def traffic_anomaly_scores(spark: SparkSession, data_dir: str, min_hours: int =
     return scored.select("ip", "hour", "bytes", "flows", "mean_bytes", "std_bytes", z.alias("z_score"))
 
 
-def exporter_traffic_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
+def exporter_traffic_forecast(spark: SparkSession, data_dir: str, history_days: int | None = None) -> DataFrame:
     """Forecast each exporter's bytes for every hour of the day after its last one.
 
     Seasonal-naive with smoothing: the forecast for an hour of day is the
-    mean of that hour over the exporter's last ``history_days`` days (a
-    missing hour counts as zero traffic).  Columns: host, hour,
+    mean of that hour over all days since the exporter's first, or its last
+    ``history_days`` only (a missing hour counts as zero traffic).  Columns: host, hour,
     forecast_bytes, history_days_used.
     """
     docs = decoded_documents(spark, data_dir, ["@timestamp", "host", "in_bytes"], keep=[])
@@ -66,8 +66,9 @@ def exporter_traffic_forecast(spark: SparkSession, data_dir: str, history_days:
     with_day = (hourly.withColumn("day", day).withColumn("hod", hod)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     last = with_day.groupBy("host").agg(F.max("day").alias("last_day"))
-    recent = (with_day.join(last, "host")
-              .where(F.col("day") > F.col("last_day") - history_days))
+    recent = with_day.join(last, "host")
+    if history_days is not None:
+        recent = recent.where(F.col("day") > F.col("last_day") - history_days)
     first_day = recent.groupBy("host").agg(F.min("day").alias("first_day"))
     per_hod = recent.groupBy("host", "hod").agg(F.sum("bytes").alias("total"))
     hods = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod")

@@ -56,6 +56,17 @@ def word_count_pairs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_text(word_count(spark, data_dir), "word", "n")
 
 
+def word_count_pairs_text_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Save the token counts as text files of ``(word,n)`` lines and return the lines: value.
+
+    Fails if ``out_path`` exists; by default a fresh folder below the
+    checkpoint folder.
+    """
+    out_path = out_path or scratch_path(spark, "word-pairs")
+    write_pairs(word_count(spark, data_dir), out_path, "word", "n")
+    return read_lines(spark, out_path)
+
+
 def word_count_top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent tokens: rank, word, n (ties by word)."""
     counts = word_count(spark, data_dir)
