@@ -3,49 +3,44 @@
 A flow record arrives as one JSON object per message.  Decoding follows the
 typed record: unknown keys are ignored, keys are case-sensitive, integer
 fields accept integers, numeric text and fractions (truncated toward zero),
-and ``""`` or ``null`` stand for a missing value.  Junk text or a value
-outside the field's range makes the whole record invalid.
-
-Everything is one pass of ``from_json`` with a narrow schema: integer fields
-are read as their raw JSON text and converted with ``try_cast``, so one parse
-yields both the typed value and the verdict on it.  A corrupt-record column
-tells text that is not a JSON object apart from an empty object.
+and ``""`` or ``null`` stand for a missing value in every field.  Junk text or
+a value outside the field's range makes the whole record invalid.
+
+Everything is one pass of ``from_json`` that reads each field as its raw JSON
+text; ``try_cast`` then yields both the typed value and the verdict on it, so
+the verdict never depends on the fields a job asks for.  The text is parsed as
+the first element of an array that ends in a marker: only a single complete
+JSON value leaves exactly that array, so trailing text is found too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowtally.schemas import DECIMAL, FLOW_FIELD_NAMES, FLOW_TYPES, INTEGER_FIELDS
+from flowtally.schemas import DECIMAL, DECIMAL_FIELDS, FLOW_FIELD_NAMES, FLOW_TYPES, INTEGER_FIELDS, LOCATION_FIELDS
 
 # Reasons a message is rejected, in the order they are tested.
 REASON_NULL_VALUE = "null_value"
 REASON_MALFORMED = "malformed_json"
 REASON_BAD_INTEGER = "bad_integer"
+REASON_BAD_DECIMAL = "bad_decimal"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
-# ISO-8601 date-time with a "Z" or numeric offset, 0 to 9 fraction digits.
-ISO_TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# ISO-8601 date-time with a "Z" or numeric offset; seconds and fraction are optional.
+ISO_TIMESTAMP = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 _PARSED = "_flow"
 
 
-def _parse_type(name: str) -> T.DataType:
-    """Type used while parsing: integers as raw text, others as declared."""
-    if name in INTEGER_FIELDS:
-        return T.StringType()
-    return FLOW_TYPES[name]
-
-
-def parse_schema(fields: Iterable[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(n, _parse_type(n)) for n in fields]
-        + [T.StructField(_CORRUPT, T.StringType())])
+def parse_schema(fields: Iterable[str]) -> T.ArrayType:
+    """The record and the end marker, every field as raw text."""
+    return T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*fields, _END]]))
 
 
 def _integer_value(raw: Column, name: str) -> Column:
@@ -57,13 +52,42 @@ def _integer_value(raw: Column, name: str) -> Column:
     return F.when(raw.isNull() | (raw == ""), F.lit(None).cast(target)).otherwise(number)
 
 
-def _integer_ok(raw: Column, name: str) -> Column:
-    return raw.isNull() | (raw == "") | _integer_value(raw, name).isNotNull()
+def _location_items(raw: Column) -> Column:
+    """The numbers of a JSON array, as text."""
+    inner = F.translate(raw, '[]" \t\r\n', "")
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
+
+
+def _value(raw: Column, name: str) -> Column:
+    """Typed value of a field from its raw text; null if missing or invalid."""
+    if name in INTEGER_FIELDS:
+        return _integer_value(raw, name)
+    if name in DECIMAL_FIELDS:
+        return raw.try_cast(DECIMAL)
+    if name in LOCATION_FIELDS:
+        return F.when(raw.startswith("["), F.transform(_location_items(raw), lambda x: x.try_cast(DECIMAL)))
+    return raw
+
+
+def _decodes(raw: Column, name: str) -> Column:
+    """Whether a typed field is missing or holds a valid value."""
+    if name in LOCATION_FIELDS:
+        good = raw.startswith("[") & F.forall(_location_items(raw),
+                                              lambda x: (x == "null") | x.try_cast(DECIMAL).isNotNull())
+    else:
+        good = _value(raw, name).isNotNull()
+    return raw.isNull() | (raw == "") | good
+
+
+def _all_decode(raw, names: Iterable[str]) -> Column:
+    return reduce(lambda done, name: done & _decodes(raw(name), name), names, F.lit(True))
 
 
 def parse_timestamp(text: Column) -> Column:
     """Instant of an ISO-8601 text with zone; null when it does not parse."""
-    return F.try_to_timestamp(text, F.lit(ISO_TIMESTAMP_PATTERN))
+    # The cast wants seconds; a text without them has its zone at position 17.
+    full = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    return F.when(text.rlike(ISO_TIMESTAMP), full.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:
@@ -85,27 +109,26 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
     ``validate`` is set, the verdict columns:
 
     - ``is_object``: the text is a JSON object
-    - ``integers_ok``: every integer field of the record decodes
+    - ``numbers_ok``: every integer, decimal and location field of the record decodes
     - ``event_ts``: the instant of ``@timestamp``, null if missing or bad
     - ``reject_reason``: null for a valid record, else the first failing
-      reason of null_value, malformed_json, bad_integer, bad_timestamp.
+      reason of null_value, malformed_json, bad_integer, bad_decimal,
+      bad_timestamp.
 
-    With ``validate`` off only the requested fields are parsed; integer
-    values that do not decode become null.
+    With ``validate`` off only the requested fields are parsed; values that
+    do not decode become null.
     """
     wanted = list(fields) if fields is not None else list(FLOW_FIELD_NAMES)
     keep = list(keep) if keep is not None else [c for c in df.columns]
     parse_fields = list(wanted)
     if validate:
-        for name in INTEGER_FIELDS + ["@timestamp"]:
-            if name not in parse_fields:
-                parse_fields.append(name)
+        parse_fields += [*INTEGER_FIELDS, *DECIMAL_FIELDS, *LOCATION_FIELDS, "@timestamp"]
     parse_fields = [n for n in FLOW_FIELD_NAMES if n in parse_fields]
-    schema = parse_schema(parse_fields)
+    marked = F.concat(F.lit("["), F.col(col), F.lit(f',{{"{_END}":"1"}}]'))
     parsed = df.select(
         *[F.col(f"`{c}`") for c in keep],
-        F.col(col).alias("__text"),
-        F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}).alias(_PARSED),
+        F.col(col).isNull().alias("__missing"),
+        F.from_json(marked, parse_schema(parse_fields), {"allowSingleQuotes": "false"}).alias(_PARSED),
     )
     # The optimizer would otherwise inline the parse into every field
     # reference and into filters pushed below it, parsing each record once
@@ -114,32 +137,28 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
     parsed = parsed.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in parsed.columns]))))
 
     def raw(name: str) -> Column:
-        return F.col(_PARSED).getField(name)
+        return F.get(_PARSED, F.lit(0)).getField(name)
 
-    out = [F.col(f"`{c}`") for c in keep]
-    for name in wanted:
-        value = _integer_value(raw(name), name) if name in INTEGER_FIELDS else raw(name)
-        out.append(value.alias(name))
+    out = [F.col(f"`{c}`") for c in keep] + [_value(raw(name), name).alias(name) for name in wanted]
     if validate:
-        is_object = (F.col(_PARSED).isNotNull() & raw(_CORRUPT).isNull())
-        ints_ok = F.lit(True)
-        for name in INTEGER_FIELDS:
-            ints_ok = ints_ok & _integer_ok(raw(name), name)
+        is_object = F.coalesce((F.size(_PARSED) == 2) & F.get(_PARSED, F.lit(0)).isNotNull()
+                               & (F.get(_PARSED, F.lit(1)).getField(_END) == "1"), F.lit(False))
+        integers_ok = _all_decode(raw, INTEGER_FIELDS)
+        decimals_ok = _all_decode(raw, DECIMAL_FIELDS + LOCATION_FIELDS)
         event_ts = parse_timestamp(raw("@timestamp"))
-        reason = (F.when(F.col("__text").isNull(), F.lit(REASON_NULL_VALUE))
+        reason = (F.when(F.col("__missing"), F.lit(REASON_NULL_VALUE))
                   .when(~is_object, F.lit(REASON_MALFORMED))
-                  .when(~ints_ok, F.lit(REASON_BAD_INTEGER))
+                  .when(~integers_ok, F.lit(REASON_BAD_INTEGER))
+                  .when(~decimals_ok, F.lit(REASON_BAD_DECIMAL))
                   .when(event_ts.isNull(), F.lit(REASON_BAD_TIMESTAMP)))
-        out += [F.coalesce(is_object, F.lit(False)).alias("is_object"),
-                F.coalesce(ints_ok, F.lit(False)).alias("integers_ok"),
-                event_ts.alias("event_ts"),
-                reason.alias("reject_reason")]
+        out += [is_object.alias("is_object"), (integers_ok & decimals_ok).alias("numbers_ok"),
+                event_ts.alias("event_ts"), reason.alias("reject_reason")]
     return parsed.select(*out)
 
 
 def decodable(df: DataFrame) -> DataFrame:
-    """Records that are JSON objects whose integer fields all decode."""
-    return df.where(F.col("is_object") & F.col("integers_ok"))
+    """Records that are JSON objects whose number fields all decode."""
+    return df.where(F.col("is_object") & F.col("numbers_ok"))
 
 
 def valid(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from flowtally.operators.lookup import enrich_with_lookup, reduce_lookup
 from flowtally.operators.relational import top_n
 from flowtally.schemas import FLOW_FIELD_NAMES
 from flowtally.session import scratch_path
-from flowtally.sinks.files import write_pairs, write_routed
+from flowtally.sinks.files import write_pairs
 from flowtally.sources.messages import (decoded_documents, read_documents, read_lookup)
 
 ENDPOINT_FIELDS = ["ipv4_src_addr", "ipv4_dst_addr", "in_bytes"]
@@ -54,18 +54,24 @@ def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str | None =
     ``quarantine_path`` (doc_id, index_name, source, reason).  The totals
     are saved as ``(ip,bytes)`` text lines in ``partitions`` files,
     hash-partitioned by address; the save fails if ``out_path`` exists.
-    Paths default to fresh folders below the checkpoint folder.  Returns the
-    totals (ip, bytes), persisted, so saving and returning them costs one
-    computation.
+    Paths default to fresh folders below the checkpoint folder.  Every
+    document is read and parsed once.  Returns the totals (ip, bytes).
     """
     out_path = out_path or scratch_path(spark, "traffic-by-ip")
     quarantine_path = quarantine_path or scratch_path(spark, "traffic-quarantine")
     docs = decoded_documents(spark, data_dir, SELECTION_FIELDS, keep=["doc_id", "index_name", "source"])
-    selected = tr.select_exporters(docs, hosts, interfaces)
-    (selected.where(F.col("in_bytes").isNull())
+    # The chosen flows are kept once as narrow rows; only those without a byte
+    # count carry their text.
+    uncounted = F.col("in_bytes").isNull()
+    path = scratch_path(spark, "selected-flows")
+    (tr.select_exporters(docs, hosts, interfaces)
+     .select("doc_id", "index_name", *ENDPOINT_FIELDS, F.when(uncounted, F.col("source")).alias("source"))
+     .write.parquet(path))
+    selected = spark.read.parquet(path)
+    (selected.where(uncounted)
      .select("doc_id", "index_name", "source", F.lit("missing_in_bytes").alias("reason"))
      .write.mode("append").parquet(quarantine_path))
-    totals = tr.sum_by_key(tr.endpoint_bytes(selected.drop("source")), "ip", "bytes").persist()
+    totals = tr.sum_by_key(tr.endpoint_bytes(selected), "ip", "bytes")
     write_pairs(totals, out_path, "ip", "bytes", partitions)
     return totals
 
@@ -309,14 +315,14 @@ def address_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> D
     return ranks.select(F.col("node").alias("ip"), "rank")
 
 
-def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None
-                               ) -> DataFrame:
-    """Apply the current lookup table to the stored documents.
+def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None,
+                               docs: DataFrame | None = None) -> DataFrame:
+    """Apply the current lookup table to the stored documents, or to ``docs``.
 
     Columns: doc_id, index_name, source_new (the re-rendered document) and
     changed (whether either product path differs from the stored one).
     """
-    docs = decoded_documents(spark, data_dir, FLOW_FIELD_NAMES)
+    docs = decoded_documents(spark, data_dir, FLOW_FIELD_NAMES, docs=docs)
     reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     before = docs.select("*", F.col("src_product_path").alias("__old_src"),
                          F.col("dst_product_path").alias("__old_dst"))
@@ -325,20 +331,3 @@ def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataF
                | ~F.col("dst_product_path").eqNullSafe(F.col("__old_dst")))
     return encode_flows(after.withColumn("changed", changed), keep=["doc_id", "index_name", "changed"],
                         out="source_new").select("doc_id", "index_name", "source_new", "changed")
-
-
-def reenrich_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                 lookup: DataFrame | None = None) -> DataFrame:
-    """Re-enrich the stored documents and rewrite those whose paths changed.
-
-    Changed documents (doc_id, document) are written per index into
-    ``store_path`` (default: a fresh folder below the checkpoint folder),
-    replacing what an earlier run of this job wrote there, so reruns do not
-    duplicate.  Returns the full report (doc_id, index_name, source_new,
-    changed), persisted, so writing and returning it costs one computation.
-    """
-    store_path = store_path or scratch_path(spark, "reenriched")
-    report = reenrich_indexed_documents(spark, data_dir, lookup).persist()
-    docs = report.where("changed").select("doc_id", F.col("source_new").alias("document"), "index_name")
-    write_routed(docs, store_path, batch="reenrich")
-    return report

@@ -19,7 +19,9 @@ from flowtally.operators.lookup import (MATCH_NONE, enrich_with_lookup, key_conf
 from flowtally.operators.profile import partition_profile as profile
 from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
+from flowtally.plans.documents import reenrich_indexed_documents
 from flowtally.sinks.files import write_routed
+from flowtally.sinks.store import create_store, merge_documents, read_store, store_exists
 from flowtally.session import scratch_path
 from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
                                         read_index, read_lookup, read_messages)
@@ -333,19 +335,102 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.unionByName(new)
 
 
+def _message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message once, from one decode: its document and index, or its raw value and reject reason.
+
+    Written as a table below the checkpoint folder, so that documents and
+    quarantine always add up to the messages.
+    """
+    decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"])
+    enriched = enrich_with_lookup(decoded, reduce_lookup(read_lookup(spark, data_dir)))
+    day = fj.index_name_for_day(fj.utc_date(F.col("event_ts")))
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    path = scratch_path(spark, "message-outcomes")
+    (fj.encode_flows(enriched.withColumns({"index_name": day, "raw_value": raw}),
+                     keep=COORDS + ["index_name", "raw_value", "reject_reason"]).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def _new_documents(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("reject_reason is null").select(
+        F.concat_ws("/", *[F.col(c).cast("string") for c in COORDS]).alias("doc_id"), "index_name", "document")
+
+
+def _open_store(spark: SparkSession, data_dir: str, store_path: str | None) -> str:
+    """The store's path; a store that does not exist yet starts with the stored documents of ``data_dir``."""
+    store_path = store_path or scratch_path(spark, "document-store")
+    if not store_exists(spark, store_path):
+        create_store(spark, store_path, read_documents(spark, data_dir).select(
+            "doc_id", "index_name", F.col("source").alias("document")))
+    return store_path
+
+
+def _quarantine(outcomes: DataFrame, path: str) -> None:
+    """Rejected messages with raw value and reason, replacing those of the last run."""
+    (outcomes.where("reject_reason is not null")
+     .select(*COORDS, "raw_value", F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(path))
+
+
 def index_document_upsert_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
-    """Upsert newly enriched messages into a copy of the stored documents.
+    """Upsert newly enriched messages into a document store, in place.
 
-    The merged store (doc_id, document per ``index_name`` folder) is written
-    to ``store_path`` and rejected messages with raw value and reason to
-    ``quarantine_path`` (defaults: fresh folders below the checkpoint
-    folder).  Returns the merged store as written: doc_id, index_name,
-    document.
+    Only days with new or changed documents are rewritten, and a second run
+    changes nothing.  Rejected messages go to ``quarantine_path`` with raw
+    value and reason.  A store that does not exist yet starts with the stored
+    documents; paths default to fresh folders below the checkpoint folder.
+    Returns the store: doc_id, index_name, document.
+    """
+    store = _open_store(spark, data_dir, store_path)
+    outcomes = _message_outcomes(spark, data_dir)
+    _quarantine(outcomes, quarantine_path or scratch_path(spark, "upsert-quarantine"))
+    merge_documents(spark, store, _new_documents(outcomes))
+    return read_store(spark, store)
+
+
+def document_store_sync(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Bring a document store up to date, in place.
+
+    New messages are merged by id.  Of the other documents, copies of one text
+    are reduced to the smallest id, and a document in the wrong daily index
+    moves to the day of its own ``@timestamp``.  Store, quarantine and result
+    are those of :func:`index_document_upsert_job`.
+    """
+    store = _open_store(spark, data_dir, store_path)
+    outcomes = _message_outcomes(spark, data_dir)
+    _quarantine(outcomes, quarantine_path or scratch_path(spark, "sync-quarantine"))
+    new = _new_documents(outcomes)
+    older = read_store(spark, store).join(new.select("doc_id"), "doc_id", "left_anti")
+    # Texts are grouped by their digest, pre-aggregated in every task.
+    digest = F.sha2("document", 256)
+    first = older.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copies = (older.select("doc_id", digest.alias("digest"))
+              .join(broadcast_if_small(first.where("digest is not null and n > 1")), "digest")
+              .where("doc_id != first_id").select("doc_id", F.lit(True).alias("is_copy")))
+    timed = fj.decode_flows(older, "document", ["@timestamp"], keep=["doc_id", "index_name", "document"], validate=False)
+    day = fj.index_name_for_day(fj.utc_date(fj.parse_timestamp(F.col("`@timestamp`"))))
+    cleaned = (timed.join(copies, "doc_id", "left")
+               .select("doc_id", F.coalesce(day, "index_name").alias("day"), "index_name", "is_copy", "document")
+               .where("is_copy or day != index_name")
+               .select("doc_id", F.col("day").alias("index_name"),
+                       F.when(F.col("is_copy").isNull(), F.col("document")).alias("document")))
+    merge_documents(spark, store, new.unionByName(cleaned))
+    return read_store(spark, store)
+
+
+def reenrich_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                 lookup: DataFrame | None = None) -> DataFrame:
+    """Apply the current lookup table to a document store and rewrite the documents it changes, in place.
+
+    The store is opened as in :func:`index_document_upsert_job`.  Returns the
+    report of this run: doc_id, index_name, source_new, changed.
     """
-    store_path = store_path or scratch_path(spark, "upserted-store")
-    quarantine_path = quarantine_path or scratch_path(spark, "upsert-quarantine")
-    (quarantine_invalid_messages(spark, data_dir)
-     .write.mode("errorifexists").parquet(quarantine_path))
-    write_routed(index_document_upsert(spark, data_dir), store_path)
-    return read_index(spark, store_path).select("doc_id", "index_name", "document")
+    store = _open_store(spark, data_dir, store_path)
+    docs = read_store(spark, store).withColumnRenamed("document", "source")
+    path = scratch_path(spark, "reenriched")
+    reenrich_indexed_documents(spark, data_dir, lookup, docs).write.parquet(path)
+    report = spark.read.parquet(path)
+    merge_documents(spark, store, report.where("changed").select(
+        "doc_id", "index_name", F.col("source_new").alias("document")))
+    return report

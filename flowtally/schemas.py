@@ -79,6 +79,8 @@ FLOW_FIELD_NAMES = [name for name, _ in FLOW_FIELDS]
 FLOW_TYPES = dict(FLOW_FIELDS)
 INTEGER_FIELDS = [name for name, t in FLOW_FIELDS
                   if isinstance(t, (T.IntegerType, T.LongType))]
+DECIMAL_FIELDS = [name for name, t in FLOW_FIELDS if isinstance(t, T.DecimalType)]
+LOCATION_FIELDS = [name for name, t in FLOW_FIELDS if isinstance(t, T.ArrayType)]
 
 FLOW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in FLOW_FIELDS])
 

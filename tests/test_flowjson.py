@@ -24,6 +24,18 @@ CASES = [
     ('', None),
     ('[1,2]', None),
     ('not json at all', None),
+    ('{"src_latitude":"","dst_location":"","flow_speed":null}', {}),
+    ('{"src_location":[ "1.5", 2 ],"src_latitude":1e1}', {"src_location": [1.5, 2], "src_latitude": 10}),
+    ('{"src_latitude":"north"}', None),
+    ('{"src_location":["north"]}', None),
+    ('{"src_location":5}', None),
+    ('{"host":"h"} trailing', None),
+    ('{"host":"h"}{"host":"h"}', None),
+    ('{"host":"h"},{"host":"h"}', None),
+    ('{"host":"h"}] trailing', None),
+    ("{'host':'h'}", None),
+    ('"text"', None),
+    ('null', None),
 ]
 
 
@@ -40,7 +52,7 @@ def _numbers_as_float(doc):
 
 def test_decode_then_encode(spark):
     decoded = _decoded(spark)
-    docs = {r.id: r.document for r in encode_flows(decoded.where("is_object and integers_ok"), keep=["id"]).collect()}
+    docs = {r.id: r.document for r in encode_flows(decoded.where("is_object and numbers_ok"), keep=["id"]).collect()}
     for i, (_, expected) in enumerate(CASES):
         if expected is None:
             assert i not in docs, CASES[i]
@@ -58,7 +70,7 @@ def test_reject_reasons(spark):
 
 
 def test_encode_round_trip_is_stable(spark):
-    decoded = _decoded(spark).where("is_object and integers_ok")
+    decoded = _decoded(spark).where("is_object and numbers_ok")
     once = encode_flows(decoded, keep=["id"])
     again = encode_flows(decode_flows(once, "document", FLOW_FIELD_NAMES, keep=["id"]), keep=["id"])
     first = {r.id: json.loads(r.document) for r in once.collect()}
@@ -66,11 +78,22 @@ def test_encode_round_trip_is_stable(spark):
     assert first == second
 
 
+@pytest.mark.parametrize("fields", [[], ["host"], ["src_latitude", "src_location"]])
+def test_verdict_does_not_depend_on_the_fields(spark, fields):
+    times = [(text.replace("{", '{"@timestamp":"2025-01-01T00:00Z",', 1).replace(",}", "}"),) for text, _ in CASES]
+    df = spark.createDataFrame(times, "value string")
+    full = decode_flows(df, "value", FLOW_FIELD_NAMES).select("value", "reject_reason").collect()
+    assert decode_flows(df, "value", fields).select("value", "reject_reason").collect() == full
+    assert {r.reject_reason for r in full} == {None, "malformed_json", "bad_integer", "bad_decimal"}
+
+
 @pytest.mark.parametrize("tz", ["UTC", "Asia/Shanghai", "America/Los_Angeles"])
 def test_routing_uses_the_utc_day(spark, tz):
     cases = [("2024-12-30T23:30:00.000Z", "flows-2024.12.30"), ("2025-01-01T01:00:00+08:00", "flows-2024.12.31"),
              ("2025-01-01T01:00:00Z", "flows-2025.01.01"), ("yesterday", None), ("1735689600000", None),
-             ("2025-01-01T01:00:00", None)]
+             ("2025-01-01T01:00:00", None), ("2025-01-01T01:00Z", "flows-2025.01.01"),
+             ("2025-01-01T01:00:00+08", "flows-2024.12.31"), ("2025-01-01T01:00:00.123456789+0800", "flows-2024.12.31"),
+             ("2025-02-30T01:00:00Z", None)]
     spark.conf.set("spark.sql.session.timeZone", tz)
     try:
         df = spark.createDataFrame(cases, "ts string, expected string")

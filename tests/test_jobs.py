@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flowtally.plans import documents as D, logs as L, messages as M, trips as TR
+from flowtally.sinks.store import read_store
 from flowtally.sources.messages import read_index
 
 
@@ -45,10 +46,13 @@ def test_backfill_rerun_leaves_no_duplicates(spark, sf_small, scratch):
     assert one_day.select("index_name").distinct().count() <= 1
 
 
-def test_reenrich_job_writes_changed_documents(spark, sf_small, scratch):
-    report = D.reenrich_job(spark, sf_small, f"{scratch}/re")
-    changed = D.reenrich_indexed_documents(spark, sf_small).where("changed").count()
-    assert read_index(spark, f"{scratch}/re").count() == changed == report.where("changed").count()
+def test_reenrich_job_rewrites_changed_documents_in_place(spark, sf_small, scratch):
+    report = M.reenrich_job(spark, sf_small, f"{scratch}/store")
+    assert report.where("changed").count() == D.reenrich_indexed_documents(spark, sf_small).where("changed").count() > 0
+    stored = {r.doc_id: r.document for r in read_store(spark, f"{scratch}/store").collect()}
+    assert len(stored) == report.count()
+    assert all(stored[r.doc_id] == r.source_new for r in report.where("changed").collect())
+    assert M.reenrich_job(spark, sf_small, f"{scratch}/store").where("changed").count() == 0
 
 
 def test_trip_index_appends(spark, sf_small, scratch):
@@ -58,11 +62,28 @@ def test_trip_index_appends(spark, sf_small, scratch):
 
 
 def test_upsert_is_idempotent(spark, sf_small, scratch):
-    merged = M.index_document_upsert(spark, sf_small)
-    assert merged.select("doc_id").distinct().count() == merged.count()
-    stored = M.index_document_upsert_job(spark, sf_small, f"{scratch}/store", f"{scratch}/q")
-    assert sorted(stored.collect()) == sorted(merged.select("doc_id", "index_name", "document").collect())
-    assert spark.read.parquet(f"{scratch}/q").count() == M.quarantine_invalid_messages(spark, sf_small).count()
+    merged = sorted(M.index_document_upsert(spark, sf_small).select("doc_id", "index_name", "document").collect())
+    for _ in range(2):
+        stored = M.index_document_upsert_job(spark, sf_small, f"{scratch}/store", f"{scratch}/q")
+        assert sorted(stored.collect()) == merged
+        assert spark.read.parquet(f"{scratch}/q").count() == M.quarantine_invalid_messages(spark, sf_small).count()
+
+
+def test_store_sync_cleans_once_and_loses_no_text(spark, sf_small, scratch):
+    first = sorted(M.document_store_sync(spark, sf_small, f"{scratch}/store", f"{scratch}/q").collect())
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{sf_small}/flow_docs.parquet").collect()}
+    new = {r.doc_id: r for r in M.index_document_upsert(spark, sf_small).collect() if "/" in r.doc_id}
+    keep = {}
+    for r in docs.values():
+        keep[r.source] = min(keep.get(r.source, r.doc_id), r.doc_id)
+    assert {r.doc_id for r in first} == set(new) | set(keep.values())
+    moved = {r.doc_id: r.expected_index for r in D.misrouted_documents(spark, sf_small).collect() if r.expected_index}
+    for r in first:
+        old = docs.get(r.doc_id)
+        expected = (new[r.doc_id].index_name, new[r.doc_id].document) if old is None else (
+            moved.get(r.doc_id, old.index_name), old.source)
+        assert (r.index_name, r.document) == expected
+    assert sorted(M.document_store_sync(spark, sf_small, f"{scratch}/store", f"{scratch}/q").collect()) == first
 
 
 def test_encoded_lines_job_round_trips_every_line(spark, sf_mid, scratch):

@@ -29,9 +29,9 @@ def test_enrichment_never_shuffles_flows_by_address(spark, sf_small):
 def test_every_report_parses_its_json_once(spark, sf_small):
     import inspect
 
-    from flowtally.plans import analytics, documents, logs, people, trips
+    from flowtally.plans import analytics, capacity, documents, logs, people, trips
 
-    modules = (documents, M, logs, people, trips, analytics)
+    modules = (documents, M, logs, people, trips, analytics, capacity)
     checked = 0
     for module in modules:
         for name, fn in vars(module).items():
