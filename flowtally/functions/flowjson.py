@@ -15,7 +15,7 @@ JSON value leaves exactly that array, so trailing text is found too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,10 @@ REASON_BAD_TIMESTAMP = "bad_timestamp"
 # ISO-8601 date-time with a "Z" or numeric offset; seconds and fraction are optional.
 ISO_TIMESTAMP = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
+# A JSON array of numbers, numeric texts and nulls.
+_ITEM = r'\s*(null|"?-?\d{1,20}(\.\d+)?([eE][+-]?\d)?"?)\s*'
+LOCATION = rf"^\[({_ITEM}(,{_ITEM})*|\s*)\]$"
+
 _END = "_end"
 _PARSED = "_flow"
 
@@ -43,13 +47,11 @@ def parse_schema(fields: Iterable[str]) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*fields, _END]]))
 
 
-def _integer_value(raw: Column, name: str) -> Column:
-    """Typed value of an integer field from its raw text (null if invalid)."""
-    target = "bigint" if FLOW_TYPES[name] == T.LongType() else "int"
+def _integer(raw: Column, kind: T.DataType) -> Column:
+    """Typed value of integer text (null if missing or invalid)."""
     # Plain integer text takes the cheap direct cast; only fractions,
     # exponents and junk fall through to the decimal route.
-    number = F.coalesce(raw.try_cast(target), raw.try_cast(DECIMAL).try_cast(target))
-    return F.when(raw.isNull() | (raw == ""), F.lit(None).cast(target)).otherwise(number)
+    return F.coalesce(raw.try_cast(kind), raw.try_cast(DECIMAL).try_cast(kind))
 
 
 def _location_items(raw: Column) -> Column:
@@ -61,7 +63,7 @@ def _location_items(raw: Column) -> Column:
 def _value(raw: Column, name: str) -> Column:
     """Typed value of a field from its raw text; null if missing or invalid."""
     if name in INTEGER_FIELDS:
-        return _integer_value(raw, name)
+        return _integer(raw, FLOW_TYPES[name])
     if name in DECIMAL_FIELDS:
         return raw.try_cast(DECIMAL)
     if name in LOCATION_FIELDS:
@@ -69,18 +71,13 @@ def _value(raw: Column, name: str) -> Column:
     return raw
 
 
-def _decodes(raw: Column, name: str) -> Column:
-    """Whether a typed field is missing or holds a valid value."""
-    if name in LOCATION_FIELDS:
-        good = raw.startswith("[") & F.forall(_location_items(raw),
-                                              lambda x: (x == "null") | x.try_cast(DECIMAL).isNotNull())
-    else:
-        good = _value(raw, name).isNotNull()
-    return raw.isNull() | (raw == "") | good
-
+def _all_decode(raws: list[Column], good: Callable[[Column], Column]) -> Column:
+    """Whether each raw text is missing or ``good``.
 
-def _all_decode(raw, names: Iterable[str]) -> Column:
-    return reduce(lambda done, name: done & _decodes(raw(name), name), names, F.lit(True))
+    One check runs over an array of the texts: generated code that repeats it
+    for every field grows past the size that the JVM compiles.
+    """
+    return F.forall(F.array(*raws), lambda x: x.isNull() | (x == "") | good(x))
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -143,8 +140,11 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
     if validate:
         is_object = F.coalesce((F.size(_PARSED) == 2) & F.get(_PARSED, F.lit(0)).isNotNull()
                                & (F.get(_PARSED, F.lit(1)).getField(_END) == "1"), F.lit(False))
-        integers_ok = _all_decode(raw, INTEGER_FIELDS)
-        decimals_ok = _all_decode(raw, DECIMAL_FIELDS + LOCATION_FIELDS)
+        by_type = {t: [raw(n) for n in INTEGER_FIELDS if FLOW_TYPES[n] == t] for t in (T.IntegerType(), T.LongType())}
+        integers_ok = reduce(Column.__and__, [_all_decode(raws, lambda x, t=t: _integer(x, t).isNotNull())
+                                              for t, raws in by_type.items()])
+        decimals_ok = (_all_decode([raw(n) for n in DECIMAL_FIELDS], lambda x: x.try_cast(DECIMAL).isNotNull())
+                       & _all_decode([raw(n) for n in LOCATION_FIELDS], lambda x: x.rlike(LOCATION)))
         event_ts = parse_timestamp(raw("@timestamp"))
         reason = (F.when(F.col("__missing"), F.lit(REASON_NULL_VALUE))
                   .when(~is_object, F.lit(REASON_MALFORMED))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -26,26 +27,22 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
     return df
 
 
-def read_json_lines(spark: SparkSession, path: str, schema=None) -> tuple[DataFrame, DataFrame]:
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Read JSON-lines files, inferring the schema from every line.
 
     Returns ``(rows, malformed)``: the parsed records with their columns in
-    alphabetical order (absent keys are null), and the lines that are not a
-    JSON object, as ``value``.  Both frames come from one cached read so the
-    file is parsed once more after inference, not twice.
+    alphabetical order (absent keys are null), and the lines that are not one
+    JSON object, as ``value``.  An array of objects is not an object.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(path)
-    if CORRUPT_COLUMN not in df.columns:
-        data_cols = df.columns
-        empty = df.sparkSession.createDataFrame([], "value string")
-        return df.select(*data_cols), empty
-    df = df.persist()
-    data_cols = [c for c in df.columns if c != CORRUPT_COLUMN]
-    rows = df.where(F.col(CORRUPT_COLUMN).isNull()).select(*data_cols)
-    malformed = df.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("value"))
-    return rows, malformed
+    if schema is None:
+        schema = spark.read.option("allowSingleQuotes", "false").json(path).schema
+    fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN]
+    # Parsed as the only element of an array, a line with trailing text fails.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StructType(fields)),
+                         {"allowSingleQuotes": "false"})
+    is_object = F.ltrim("value").startswith("{") & (F.size("records") == 1) & F.get("records", F.lit(0)).isNotNull()
+    # The generator keeps the parse from being repeated for every field.
+    lines = read_lines(spark, path).select(F.inline(F.array(F.struct("value", parsed.alias("records")))))
+    lines = lines.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    rows = lines.where("is_object").select(*[F.get("records", F.lit(0)).getField(f.name).alias(f.name) for f in fields])
+    return rows, lines.where("not is_object").select("value")
