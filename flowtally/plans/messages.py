@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -292,7 +293,8 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
     what an earlier backfill wrote for that day, so a rerun leaves no
-    duplicates.  Rejected messages go to ``quarantine_path/batch=backfill/``
+    duplicates; messages that a stream has already stored there are left out.
+    Rejected messages go to ``quarantine_path/batch=backfill/``
     with raw value and reason, replaced in the same way.  The decoded
     messages are persisted so that both outputs come from one decode.
     Paths default to fresh folders below the checkpoint folder.  Returns the
@@ -309,10 +311,15 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(quarantine_path))
     docs = enrich_decoded(fj.valid(decoded), reduced)
+    try:
+        streamed = read_index(spark, store_path).where(F.col("batch").cast("string") != "backfill").select(*COORDS)
+        docs = docs.join(streamed, COORDS, "left_anti")
+    except AnalysisException:
+        # The store does not exist yet.
+        pass
     write_routed(docs, store_path, batch="backfill")
     decoded.unpersist()
-    return read_index(spark, store_path).where(F.col("batch") == "backfill").select(
-        *COORDS, "index_name", "document")
+    return read_index(spark, store_path).select(*COORDS, "index_name", "document")
 
 
 def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
