@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.llm.shared import written
 from flowtally.sources.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -28,23 +29,16 @@ def text_hash(text: Column) -> Column:
     return F.sha2(normalised(text).cast("binary"), 256)
 
 
-def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for every text that several rows hold.
+def repeated_texts(keys: DataFrame) -> DataFrame:
+    """One row for every text that several rows hold: (text_sha256, keep_id, group_size).
 
-    Returns (text_sha256, keep_id, group_size), ``keep_id`` being the smallest
-    id with that text.  Null texts are equal to empty ones, repeated rows count
-    as copies, null ids are never kept before others.  Other columns are
-    ignored, and an empty table gives no rows.
+    ``keys`` has id, length, prefix and text_sha256.  Rows whose length, or
+    length and prefix, no other row has leave before whole texts are compared.
     """
-    text = normalised(F.col(text_col))
-    keys = docs.select(F.col(id_col).alias("id"), F.length(text).alias("length"),
-                       F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"))
     lengths = keys.groupBy("length").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length")
     starts = (keys.join(lengths, "length", "left_semi")
               .groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length", "prefix"))
-    survivors = keys.join(starts, ["length", "prefix"], "left_semi").select("id")
-    hashes = docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_sha256"))
-    return (hashes.join(survivors, hashes["id"].eqNullSafe(survivors["id"]), "left_semi")
+    return (keys.join(starts, ["length", "prefix"], "left_semi")
             .groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
             .where("group_size > 1"))
 
@@ -52,14 +46,22 @@ def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with the row that stands for its text.
 
-    Returns (id, keep_id, group_size, kept, text_sha256).  A text that occurs
-    once stands for itself.  Of repeated rows with the same id all are kept
-    with it or dropped with it.
+    Returns (id, keep_id, group_size, kept, text_sha256), ``keep_id`` being the
+    smallest id with that text.  A text that occurs once stands for itself.
+    Null texts are equal to empty ones, and null ids are never kept before
+    others.  Of repeated rows with the same id all are kept with it or dropped
+    with it.  Other columns are ignored, and an empty table gives no rows.
+
+    The result holds the hash of every text, so one scan computes all keys and
+    the texts are not read again.
     """
-    groups = repeated_texts(docs, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_sha256"))
+    text = normalised(F.col(text_col))
+    keys = written(docs.select(
+        F.col(id_col).alias("id"), F.length(text).alias("length"),
+        F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"),
+        text_hash(F.col(text_col)).alias("text_sha256")), "text-keys")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return rows.join(groups, "text_sha256", "left").select(
+    return keys.join(repeated_texts(keys), "text_sha256", "left").select(
         "id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
