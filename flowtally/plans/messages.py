@@ -24,7 +24,7 @@ from flowtally.plans.documents import reenrich_indexed_documents
 from flowtally.sinks.files import write_routed
 from flowtally.sinks.store import create_store, merge_documents, read_store, store_exists
 from flowtally.session import scratch_path
-from flowtally.sources.messages import (decoded_messages, message_values, parse_topics, read_documents,
+from flowtally.sources.messages import (BACKFILL_BATCH, decoded_messages, message_values, parse_topics, read_documents,
                                         read_index, read_lookup, read_messages)
 
 COORDS = list(MESSAGE_COORDINATES)
@@ -293,32 +293,29 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
     what an earlier backfill wrote for that day, so a rerun leaves no
-    duplicates; messages that a stream has already stored there are left out.
+    duplicates; messages that a stream has already stored there are left out,
+    and a stream leaves out what a backfill has stored.
     Rejected messages go to ``quarantine_path/batch=backfill/``
-    with raw value and reason, replaced in the same way.  The decoded
-    messages are persisted so that both outputs come from one decode.
+    with raw value and reason, replaced in the same way.
     Paths default to fresh folders below the checkpoint folder.  Returns the
     documents as stored: topic, kafka_partition, msg_offset, index_name,
     document.
     """
     store_path = store_path or scratch_path(spark, "backfill-indexes")
     quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
-    decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"]).persist()
-    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
-    (fj.rejected(decoded)
-     .select(*COORDS, F.col("value").alias("raw_value"), F.col("reject_reason").alias("reason"),
-             F.lit("backfill").alias("batch"))
+    outcomes = _message_outcomes(spark, data_dir, lookup)
+    (outcomes.where("reject_reason is not null")
+     .select(*COORDS, "raw_value", F.col("reject_reason").alias("reason"), F.lit(BACKFILL_BATCH).alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(quarantine_path))
-    docs = enrich_decoded(fj.valid(decoded), reduced)
+    docs = outcomes.where("reject_reason is null").select(*COORDS, "index_name", "document")
     try:
-        streamed = read_index(spark, store_path).where(F.col("batch").cast("string") != "backfill").select(*COORDS)
+        streamed = read_index(spark, store_path).where(F.col("batch").cast("string") != BACKFILL_BATCH).select(*COORDS)
         docs = docs.join(streamed, COORDS, "left_anti")
     except AnalysisException:
         # The store does not exist yet.
         pass
-    write_routed(docs, store_path, batch="backfill")
-    decoded.unpersist()
+    write_routed(docs, store_path, batch=BACKFILL_BATCH)
     return read_index(spark, store_path).select(*COORDS, "index_name", "document")
 
 
@@ -342,14 +339,15 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.unionByName(new)
 
 
-def _message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _message_outcomes(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None) -> DataFrame:
     """Every message once, from one decode: its document and index, or its raw value and reject reason.
 
     Written as a table below the checkpoint folder, so that documents and
     quarantine always add up to the messages.
     """
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"])
-    enriched = enrich_with_lookup(decoded, reduce_lookup(read_lookup(spark, data_dir)))
+    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
+    enriched = enrich_with_lookup(decoded, reduced)
     day = fj.index_name_for_day(fj.utc_date(F.col("event_ts")))
     raw = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
     path = scratch_path(spark, "message-outcomes")

@@ -10,17 +10,23 @@ of the daily indexes, ``source`` being the flow record as JSON.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.flowjson import decode_flows
+from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS
 from flowtally.schemas import MESSAGE_COORDINATES
 from flowtally.sources.tables import read_table, spread
 
 MESSAGES_TABLE = "flow_messages"
 DOCUMENTS_TABLE = "flow_docs"
 LOOKUP_TABLE = "ip_port_pdb"
+# Folder name of what a backfill writes into a daily index.
+BACKFILL_BATCH = "backfill"
 
 
 def parse_topics(topics: str | Iterable[str]) -> list[str]:
@@ -56,6 +62,26 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def without_copies(messages: DataFrame, columns: Iterable[str],
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``columns`` of a stored message table, one row per message, without moving payloads.
+
+    Only the coordinates are grouped.  Of a redelivered message the copy at the
+    smallest place (file and row) stays; the few repeated coordinates are
+    broadcast after their number is checked.  Beyond the bound, whole rows are
+    compared through a shuffle, with the same result.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
+    repeated = (messages.groupBy(*[F.col(c).alias(f"_{c}") for c in MESSAGE_COORDINATES])
+                .agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first")).where("_n > 1").drop("_n").persist())
+    if repeated.count() > max_broadcast_rows:
+        repeated.unpersist()
+        return unique_messages(messages.select(*columns))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MESSAGE_COORDINATES])
+    return (spread(messages.select(*columns, place.alias("_place"))).join(F.broadcast(repeated), same, "left")
+            .where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*columns))
+
+
 # Up to this many decoded columns, copies are dropped after decoding.
 NARROW_DECODE_FIELDS = 12
 
@@ -68,17 +94,18 @@ def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str],
     decodes to an identical row; dropping equal rows is exact before or
     after decoding.  When only a few fields are wanted and the raw text is
     not, copies are dropped after decoding, so the exchange carries the
-    narrow decoded rows instead of whole JSON messages.  Otherwise the raw
-    (coordinates, value) rows are deduplicated first and decoded once each.
-    Either way the deduplication is a hash aggregation with partial
-    aggregation in every task.
+    narrow decoded rows instead of whole JSON messages.  Otherwise copies are
+    found by their coordinates first (see :func:`without_copies`), and each
+    message is decoded once.
     """
     fields = list(fields)
     keep = list(MESSAGE_COORDINATES) + [c for c in extra if c not in MESSAGE_COORDINATES]
-    msgs = read_messages(spark, data_dir).select(*keep, *([] if "value" in keep else ["value"]))
+    msgs = read_messages(spark, data_dir)
+    columns = keep if "value" in keep else [*keep, "value"]
     if "value" not in keep and len(fields) <= NARROW_DECODE_FIELDS:
-        return unique_messages(decode_flows(spread(msgs), "value", fields=fields, keep=keep, validate=validate))
-    return decode_flows(unique_messages(msgs), "value", fields=fields, keep=keep, validate=validate)
+        return unique_messages(decode_flows(spread(msgs.select(*columns)), "value", fields=fields, keep=keep,
+                                            validate=validate))
+    return decode_flows(without_copies(msgs, columns), "value", fields=fields, keep=keep, validate=validate)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +129,13 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dimension(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:
-    """Load the lookup table over JDBC in one scan (``ip``, ``pdb``)."""
+    """Load the lookup table over JDBC in one scan (``ip``, ``pdb``).
+
+    ``options`` go to Spark's JDBC source.  One task reads the whole table
+    unless they name a numeric or date column to split it by:
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
+    ``fetchsize`` sets the rows per round trip.
+    """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in options.items():
         reader = reader.option(key, value)
@@ -110,15 +143,35 @@ def read_dimension(spark: SparkSession, url: str, table: str, **options: str) ->
 
 
 def read_index(spark: SparkSession, store_path: str, first: str | None = None,
-               last: str | None = None) -> DataFrame:
+               last: str | None = None, source: str = "parquet", **options: str) -> DataFrame:
     """Documents of a routed store written by ``write_routed``.
 
     ``first``/``last`` bound the index names (inclusive); the bound prunes
-    whole index folders before any file is opened.
+    whole index folders before any file is opened.  ``source`` and ``options``
+    name another Spark data source that holds the store.
     """
-    df = spark.read.parquet(store_path)
+    df = spark.read.format(source).options(**options).load(store_path)
     if first is not None:
         df = df.where(F.col("index_name") >= first)
     if last is not None:
         df = df.where(F.col("index_name") <= last)
     return df
+
+
+def without_backfilled(docs: DataFrame, store_path: str) -> DataFrame:
+    """``docs`` without messages that a backfill has stored in the same daily indexes.
+
+    Only the backfill's folders of the days in ``docs`` are read, and of them
+    only the message coordinates.
+    """
+    spark = docs.sparkSession
+    try:
+        stored = (spark.read.option("basePath", store_path)
+                  .parquet(f"{store_path}/index_name=*/batch={BACKFILL_BATCH}"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return docs
+    days = [r.index_name for r in docs.select("index_name").distinct().collect()]
+    return docs.join(stored.where(F.col("index_name").isin(days)).select(*MESSAGE_COORDINATES),
+                     list(MESSAGE_COORDINATES), "left_anti")

@@ -42,6 +42,8 @@ def test_backfill_rerun_leaves_no_duplicates(spark, sf_small, scratch):
     assert docs.count() == expected.count() == returned.count()
     assert docs.select("topic", "kafka_partition", "msg_offset").distinct().count() == docs.count()
     assert spark.read.parquet(quarantine).count() == M.quarantine_invalid_messages(spark, sf_small).count()
+    files = docs.select("index_name", F.input_file_name().alias("file")).distinct().groupBy("index_name").count()
+    assert files.agg(F.max("count")).first()[0] == 1
     one_day = read_index(spark, store, "flows-2024.12.25", "flows-2024.12.25")
     assert one_day.select("index_name").distinct().count() <= 1
 

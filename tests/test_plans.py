@@ -1,6 +1,8 @@
 """Physical plan shape: one exchange for traffic totals, no Python in the flow codec."""
 
 from flowtally.plans import documents as D, messages as M
+from flowtally.schemas import MESSAGE_SCHEMA
+from flowtally.sources.messages import without_copies
 
 
 def _plan(df) -> str:
@@ -20,6 +22,20 @@ def test_flow_codec_runs_in_the_jvm(spark, sf_small):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_whole_records_lose_their_copies_without_a_shuffle_of_payloads(spark, scratch):
+    rows = [("t", p, o, None, f'{{"host":"{p}-{o}"}}', None) for p in range(3) for o in range(50)]
+    path = f"{scratch}/flow_messages.parquet"
+    spark.createDataFrame(rows + rows[:7] + rows[:3], MESSAGE_SCHEMA).repartition(8).write.parquet(path)
+    columns = ["topic", "kafka_partition", "msg_offset", "value"]
+    stored = spark.read.parquet(path)
+    kept = without_copies(stored, columns)
+    expected = sorted((*r[:3], r[4]) for r in rows)
+    assert sorted(tuple(r) for r in kept.collect()) == expected
+    exchanges = [line for line in _plan(kept).splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("value" in line for line in exchanges)
+    assert sorted(tuple(r) for r in without_copies(stored, columns, max_broadcast_rows=2).collect()) == expected
+
+
 def test_enrichment_never_shuffles_flows_by_address(spark, sf_small):
     plan = _plan(M.enrich_flows(spark, sf_small))
     assert "SortMergeJoin" not in plan
