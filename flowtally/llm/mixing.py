@@ -3,7 +3,8 @@
 The mix is made of blocks of equally many words.  Sainte-Laguë's method awards
 the blocks one by one to the source with the highest quotient target/(2k+1),
 k being the blocks it has.  The sequence of awards is cut into equal shards,
-which gives whole-number quotas for each source and shard.  Each source's
+which gives whole-number quotas for each source and shard.  Sources that are
+too small for these blocks share smaller ones among themselves.  Each source's
 documents stand in a seeded random order, and its quota is read from that
 order, again from the start once it is through.
 """
@@ -20,12 +21,13 @@ from flowtally.llm.shared import WORD, held, running_total
 from flowtally.sources.tables import read_table
 
 BLOCKS_PER_SOURCE = 1_000
+LEAST_BLOCKS = 100  # a target of fewer blocks is met in smaller ones
 MAX_REPEATS = 3
 
 
 @dataclass(frozen=True)
 class SourceShare:
-    """What the mix takes of one source: its size, target and blocks per shard."""
+    """What the mix takes of one source: its size, target and words per shard."""
 
     source: str | None
     size: int
@@ -74,14 +76,26 @@ def apportion(targets: list[float], blocks: int, shards: int = 1) -> list[list[i
 
 
 def plan_mix(sizes: dict[str | None, int], weights: dict[str | None, float], shards: int = 1,
-             blocks_per_source: int = BLOCKS_PER_SOURCE) -> tuple[int, list[SourceShare]]:
-    """Words per block, and each source's share of the mix."""
+             blocks_per_source: int = BLOCKS_PER_SOURCE) -> list[SourceShare]:
+    """Each source's share of the mix, in words.
+
+    Sources with a target under ``LEAST_BLOCKS`` blocks are apportioned again
+    among themselves, in blocks that fit their own targets, down to single words.
+    """
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    total = sum(sizes.values())
     targets = level_targets([sizes[s] for s in names], [weights.get(s, 0.0) for s in names])
-    block = max(1, total // max(1, blocks_per_source * len(names)))
-    quotas = apportion(targets, round(sum(targets) / block), shards)
-    return block, [SourceShare(s, sizes[s], t, q) for s, t, q in zip(names, targets, quotas, strict=True)]
+    quotas = [[0] * shards for _ in names]
+    open_ = [i for i, t in enumerate(targets) if t > 0]
+    block = sum(sizes.values()) // max(1, blocks_per_source * len(names))
+    while open_:
+        block = max(1, block)
+        wanted = [targets[i] for i in open_]
+        awards = apportion(wanted, round(sum(wanted) / block), shards)
+        for i, blocks in zip(open_, awards, strict=True):
+            quotas[i] = [n * block for n in blocks]
+        open_ = [i for i in open_ if block > 1 and targets[i] < LEAST_BLOCKS * block]
+        block = min(block // 2, int(sum(targets[i] for i in open_)) // max(1, blocks_per_source * len(open_)))
+    return [SourceShare(s, sizes[s], t, q) for s, t, q in zip(names, targets, quotas, strict=True)]
 
 
 def _source_key(source: Column) -> Column:
@@ -106,10 +120,10 @@ def mix_sources(docs: DataFrame, weigh, id_col: str = "doc_id", text_col: str =
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    block, shares = plan_mix(sizes, dict(zip(names, weigh(names), strict=True)))
+    shares = plan_mix(sizes, dict(zip(names, weigh(names), strict=True)))
     quotas = spark.createDataFrame(
         [("" if s.source is None else f"={s.source}", s.size, s.target,
-          min(sum(s.quotas) * block, MAX_REPEATS * s.size)) for s in shares],
+          min(sum(s.quotas), MAX_REPEATS * s.size)) for s in shares],
         "key string, source_size long, target double, quota long")
     placed = running_total(sized, "key", ["id", "size"], "size", "start", seed).join(quotas, "key")
     passes = F.when(F.col("source_size") > 0, F.expr("quota div source_size")).otherwise(0)

@@ -167,6 +167,22 @@ def test_apportionment():
     assert mixing.apportion([], 5) == []
 
 
+def test_small_sources_meet_their_targets():
+    sizes = {"huge": 5_000_000_000, "large": 40_000_000, "small": 30_000, "tiny": 100, "word": 1, "blank": 0}
+    shares = mixing.plan_mix(sizes, dict.fromkeys(sizes, 1.0), shards=4)
+    assert {s.source: s.target for s in shares if s.size < 10 ** 9} == {
+        s: 3.0 * n for s, n in sizes.items() if n < 10 ** 9}
+    for share in shares:
+        assert sum(share.quotas) == pytest.approx(share.target, rel=0.01, abs=1)
+
+
+def test_a_tiny_source_beside_a_huge_one_stays_in_the_mix(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "tiny"), (2, "x " * 400_000, "huge")],
+                                 "doc_id long, text string, source string")
+    mixed = {r.id: r.taken for r in mixing.mix_sources(docs, mixing.cycle_weights).collect()}
+    assert mixed[1] == 12 and mixed[2] == pytest.approx(399_992, rel=0.01)
+
+
 def test_contamination(spark, empty):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong tea at noon"
     half = item.split()
