@@ -5,9 +5,10 @@ of them.  Prefix doubling names the runs that begin at each line: runs of two
 lines are named by two line numbers, longer ones by two shorter names.  Places
 whose name occurs once drop out after each round, so later rounds work on
 repeated text alone.  Places that share a name at full width form an interval
-of the suffix order with that many lines in common.  The earliest place keeps
-its lines, and the lines that the others cover are removed; neighbouring
-places join to maximal runs.
+of the suffix order with that many lines in common.  Shorter runs count as
+well when they hold many words.  The earliest place keeps its lines, and the
+lines that the others cover are removed; neighbouring places join to maximal
+runs.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.shared import held, in_small_batches
+from flowtally.llm.shared import WORD, held, in_small_batches
 from flowtally.sources.tables import read_table
 
 MIN_LINES = 3
+MAX_WORDS = 50  # shorter runs may repeat up to this many words
 
 
 def _repeated(places: DataFrame) -> DataFrame:
@@ -31,70 +33,87 @@ def _repeated(places: DataFrame) -> DataFrame:
     return places.join(shared, "name", "left_semi")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """(id, line): places where a run of ``min_lines`` lines begins that began earlier too.
+def _longer(places: DataFrame, lines: int) -> DataFrame:
+    """The runs at ``places`` made longer by ``lines``, at most doubled."""
+    after = places.select("id", (F.col("line") - lines).alias("line"), F.col("name").alias("next"),
+                          F.slice("words", -lines, lines).alias("more"))
+    return places.join(after, ["id", "line"]).select(
+        "id", "line", F.xxhash64("name", "next").alias("name"), F.concat("words", "more").alias("words"))
 
+
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, id_col: str = "doc_id", text_col: str = "text",
+                  max_words: int = MAX_WORDS) -> DataFrame:
+    """(id, line, lines): places where a run of that many lines begins that began earlier too.
+
+    Runs have ``min_lines`` lines, or fewer and over ``max_words`` words.
     Earlier means in a row of smaller id, or further up in the same row.  Lines
     count from 0 and end at line feeds.  Null texts, and rows of null id, have
     no part in this; repeated rows count once.
     """
     lines = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "value"))
-    places = held(_repeated(lines.select("id", "line", F.xxhash64("value").alias("name"))).distinct())
-    width = 1
+    named = lines.select("id", "line", F.xxhash64("value").alias("name"),
+                         F.regexp_count("value", F.lit(WORD)).alias("words"))
+    # one count for each line of the run
+    places = held(_repeated(named).distinct().withColumn("words", F.array("words")))
+
+    def wordy(runs: DataFrame, width: int) -> DataFrame:
+        words = F.aggregate("words", F.lit(0), lambda a, b: a + b)
+        return runs.where(words > max_words).select("id", "line", "name", F.lit(width).alias("lines"))
+
+    width, short = 1, []
     while width < min_lines:
         step = min(width, min_lines - width)
-        after = places.select("id", (F.col("line") - step).alias("line"), F.col("name").alias("next"))
-        places = held(_repeated(places.join(after, ["id", "line"])
-                                .select("id", "line", F.xxhash64("name", "next").alias("name"))))
+        short += [wordy(places, width), *(wordy(_longer(places, n), width + n) for n in range(1, step))]
+        places = held(_repeated(_longer(places, step)))
         width += step
-    first = places.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"))
-    return places.join(first, "name").where(F.struct("id", "line") > F.col("first")).select("id", "line")
-
-
-def _drop_lines(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts, runs = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"]):
-                lines = text.as_py().split("\n") if text.is_valid else []
-                gone = np.zeros(len(lines) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + width, -1)
-                gone = np.cumsum(gone)[:-1] > 0
-                edge = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-                runs.append([{"line": a, "lines": b - a} for a, b in edge.reshape(-1, 2).tolist()])
-                counts.append(len(lines))
-                texts.append("\n".join(x for x, g in zip(lines, gone) if not g) if text.is_valid else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(counts, pa.int64()),
-                 pa.array(runs, pa.list_(pa.struct([("line", pa.int64()), ("lines", pa.int64())]))),
-                 pa.array(texts, pa.string())], ["id", "n_lines", "removed", "text"])
-
-    return run
+    runs = places.select("id", "line", "name", F.lit(width).alias("lines"))
+    for more in short:
+        runs = runs.unionByName(more)
+    first = runs.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"))
+    return runs.join(first, "name").where(F.struct("id", "line") > F.col("first")).select("id", "line", "lines")
+
+
+def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, counts, runs = [], [], []
+        for text, starts in zip(batch["text"], batch["starts"]):
+            lines = text.as_py().split("\n") if text.is_valid else []
+            gone = np.zeros(len(lines) + 1, np.int64)
+            if starts.is_valid:
+                at = starts.values.field("line").to_numpy()
+                np.add.at(gone, at, 1)
+                np.add.at(gone, at + starts.values.field("lines").to_numpy(), -1)
+            gone = np.cumsum(gone)[:-1] > 0
+            edge = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+            runs.append([{"line": a, "lines": b - a} for a, b in edge.reshape(-1, 2).tolist()])
+            counts.append(len(lines))
+            texts.append("\n".join(x for x, g in zip(lines, gone) if not g) if text.is_valid else None)
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array(counts, pa.int64()),
+             pa.array(runs, pa.list_(pa.struct([("line", pa.int64()), ("lines", pa.int64())]))),
+             pa.array(texts, pa.string())], ["id", "n_lines", "removed", "text"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` without later copies of runs of ``min_lines`` lines or more.
+                          text_col: str = "text", max_words: int = MAX_WORDS) -> DataFrame:
+    """Every row of ``docs`` without later copies of long runs of lines.
 
+    Long are runs of ``min_lines`` lines or more, and of over ``max_words`` words.
     Returns (id, n_lines, removed, text): ``removed`` lists the maximal runs
     taken out, by first line and length, and ``text`` is what remains.  A null
     text stays null and has no lines; an empty text is one empty line.  Ids
     must be unique but for repeated rows; rows of null id keep their text.
     """
     rows = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    starts = (repeated_runs(docs, min_lines, id_col, text_col).groupBy("id")
-              .agg(F.collect_list(F.col("line").cast("long")).alias("starts")))
+    starts = (repeated_runs(docs, min_lines, id_col, text_col, max_words).groupBy("id")
+              .agg(F.collect_list(F.struct("line", "lines")).alias("starts")))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(
-        _drop_lines(min_lines),
+        _drop_lines,
         f"id {kind}, n_lines long, removed array<struct<line: bigint, lines: bigint>>, text string")
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without repeated runs of three lines or more."""
+    """All documents without repeated runs of three lines or more, or of over 50 words."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -263,6 +263,40 @@ def test_repeated_lines(spark, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def plain_lines(texts: dict[int, str], min_lines: int, max_words: int) -> dict[int, str]:
+    seen, out = set(), {}
+    for i in sorted(texts):
+        text = texts[i].split("\n")
+        gone = [False] * len(text)
+        for a in range(len(text)):
+            for b in range(a + 1, min(len(text), a + min_lines) + 1):
+                run = tuple(text[a:b])
+                if b - a == min_lines or len(" ".join(run).split()) > max_words:
+                    gone[a:b] = [True] * (b - a) if run in seen else gone[a:b]
+                    seen.add(run)
+        out[i] = "\n".join(x for x, g in zip(text, gone) if not g)
+    return out
+
+
+def test_short_runs_of_many_words_are_removed(spark):
+    long, half, rest = "w " * 50 + "end", "h " * 30, "r " * 21
+    texts = {1: long, 2: f"own\n{long}", 3: f"{half}\n{rest}", 4: f"{half}\n{rest}\nown", 5: half, 6: "w " * 50,
+             7: "w " * 50}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.id: r.text for r in lines.remove_repeated_lines(table).collect()}
+    assert got == {**texts, 2: "own", 4: "own"}
+
+
+@pytest.mark.parametrize("min_lines", [1, 3, 6])
+def test_repeated_lines_of_random_texts(spark, min_lines):
+    rng = np.random.default_rng(min_lines)
+    pool = ["w%d " % i * int(rng.integers(0, 8)) for i in range(5)]
+    texts = {i: "\n".join(rng.choice(pool, rng.integers(1, 9))) for i in range(40)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.id: r.text for r in lines.remove_repeated_lines(table, min_lines, max_words=11).collect()}
+    assert got == plain_lines(texts, min_lines, 11)
+
+
 @pytest.mark.parametrize("job, label, cut", [(toxicity.score_documents, "toxic", 0.95), (quality.score_documents, "quality", 0.95)])
 def test_held_out_accuracy(spark, test_data_dir, job, label, cut):
     folder = f"{test_data_dir}/sf0.1"
