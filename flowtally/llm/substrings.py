@@ -8,7 +8,9 @@ stretches with equal anchors can hold equal strings.
 
 Stretches that are equal as a whole are settled by their hashes.  The others,
 which lie at the edges of what was copied, are collected by anchor, and the
-order of their suffixes brings equal strings together.
+order of their suffixes brings equal strings together.  A passage that very
+many texts share can leave more stretches to one anchor than a task should
+hold.  Those are cut into single strings, which their hashes settle too.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from flowtally.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 20
-SHARD = 3 << 19  # bytes of stretches whose suffixes are sorted together, but for one anchor's
+SHARD = 3 << 19  # bytes of stretches whose suffixes are sorted together; no anchor keeps more
 PIECE = 1 << 22  # start positions handled at once; must stay under 2**24
 
 # A stretch's place packs its first start and the number of starts.
@@ -131,22 +133,63 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried, open_ = rows.slice(int(first[-1]), 1), not settled
 
 
+def _single_strings(parts: list[bytes], owner: np.ndarray, start: np.ndarray, rank: np.ndarray,
+                    length: int) -> tuple[np.ndarray, ...]:
+    """(row, place, hash, copied): the strings of all ``parts``, one by one.
+
+    Of equal strings only the earliest needs a partner elsewhere.  The others
+    are copies for certain, and neighbouring ones make one place.
+    """
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    sizes = np.array([len(p) for p in parts])
+    count = sizes - length + 1
+    part = np.repeat(np.arange(len(parts)), count)
+    step = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+    at = (np.cumsum(sizes) - sizes)[part] + step
+    content = span_hashes(data, at, at + length).view(np.int64)
+    row, begin = owner[part], start[part] + step
+    order = np.lexsort((begin, rank[row], content))
+    fresh = np.r_[True, content[order[1:]] != content[order[:-1]]]
+    earliest = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    copied = np.zeros(len(order), bool)
+    copied[order] = (rank[row[order]] != rank[row[earliest]]) | (begin[order] != begin[earliest])
+    # runs of copies within a part; every other string is a run of its own
+    cut = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | ~copied[1:] | ~copied[:-1]])
+    return row[cut], begin[cut] * _COUNT + np.diff(np.r_[cut, len(part)]), content[cut], copied[cut]
+
+
 def _cut_out(length: int):
-    """The bytes of each listed stretch, from documents with their lists."""
+    """The bytes of each listed stretch, from documents with their lists.
+
+    Stretches of crowded anchors come as single strings instead, with a hash
+    for the anchor and without bytes.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "anchor", "place", "part", "copied"]
         for batch in batches:
             wanted = batch["wanted"]
             owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
             listed = wanted.flatten()
             place = listed.field("place").to_numpy()
+            crowded = listed.field("crowded").to_numpy(zero_copy_only=False)
             start, end = place // _COUNT, place // _COUNT + place % _COUNT + length - 1
             texts, parts = batch["text"], []
             for row, group in enumerate(np.split(np.arange(len(owner)), np.searchsorted(owner, range(1, len(wanted))))):
                 text = texts[row].as_py()
                 parts += [text[a:b] for a, b in zip(start[group].tolist(), end[group].tolist())]
+            whole, cut = np.flatnonzero(~crowded), np.flatnonzero(crowded)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(owner)), listed.field("anchor"), pa.array(start),
-                 pa.array(parts, pa.binary())], ["id", "anchor", "start", "part"])
+                [batch["id"].take(pa.array(owner[whole])), listed.field("anchor").take(pa.array(whole)),
+                 pa.array(place[whole]), pa.array([parts[i] for i in whole], pa.binary()),
+                 pa.array(np.zeros(len(whole), bool))], names)
+            ids = batch["id"].dictionary_encode()
+            rank = np.argsort(np.argsort(ids.dictionary.to_numpy(zero_copy_only=False)))[ids.indices.to_numpy()]
+            size = np.cumsum([len(parts[i]) for i in cut])
+            for some in np.split(cut, np.flatnonzero(np.diff(size // SHARD)) + 1) if len(cut) else ():
+                row, at, content, copied = _single_strings([parts[i] for i in some], owner[some], start[some], rank, length)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(pa.array(row)), pa.array(content), pa.array(at),
+                     pa.nulls(len(row), pa.binary()), pa.array(copied)], names)
 
     return run
 
@@ -171,6 +214,29 @@ def later_starts(text: np.ndarray, strings: np.ndarray, order: np.ndarray, lengt
     return strings[ranked[by_age[later]]]
 
 
+def _same_as_before(table: pa.Table, columns: list[str]) -> np.ndarray:
+    """Whether each row equals the one before it in all ``columns``."""
+    same = np.ones(max(0, len(table) - 1), bool)
+    for name in columns:
+        column = table[name].combine_chunks()
+        same &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.r_[False, same][:len(table)]
+
+
+def _later_strings(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """(id, place) of the single strings that stand earlier too, and the first row of the last hash.
+
+    The strings come in the order of hash, id and place.
+    """
+    rows = rows.combine_chunks()
+    fresh = ~_same_as_before(rows, ["anchor"])
+    first = np.maximum.accumulate(np.where(fresh, np.arange(len(rows)), 0))
+    source = rows.take(pa.array(first))
+    own = pc.and_(pc.equal(rows["id"], source["id"]), pc.equal(rows["place"], source["place"]))
+    later = rows.filter(pc.invert(own)).select(["id", "place"]).combine_chunks()
+    return later, rows.take(pa.array(first[-1:]))
+
+
 def _later_parts(table: pa.Table, length: int) -> pa.RecordBatch:
     """(id, place): the strings in a table of stretches that stand earlier in it too."""
     parts = table["part"].combine_chunks().cast(pa.large_binary())
@@ -183,7 +249,7 @@ def _later_parts(table: pa.Table, length: int) -> pa.RecordBatch:
     ids = table["id"].combine_chunks()
     rank = ids.dictionary_encode()
     age = np.argsort(np.argsort(rank.dictionary.to_numpy(zero_copy_only=False)))[rank.indices.to_numpy()]
-    start = table["start"].to_numpy()
+    start = table["place"].to_numpy() // _COUNT
     age = np.lexsort((start[part] + step, age[part]))
     order = np.empty(len(age), np.int64)
     order[age] = np.arange(len(age))
@@ -198,10 +264,20 @@ def _later_parts(table: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def _compare(length: int):
-    """Compares stretches that come in the order of their anchors, about ``SHARD`` bytes at a time."""
+    """Compares stretches that come in the order of their anchors, about ``SHARD`` bytes at a time.
+
+    Known copies pass through, and single strings are compared by their hashes.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, size, string = [], 0, None
         for batch in batches:
+            yield batch.filter(batch["copied"]).select(["id", "place"])
+            single = pc.and_(pc.is_null(batch["part"]), pc.invert(batch["copied"]))
+            strings = pa.Table.from_batches([batch.filter(single)])
+            if len(strings):
+                later, string = _later_strings(strings if string is None else pa.concat_tables([string, strings]))
+                yield from later.to_batches()
+            batch = batch.filter(pc.is_valid(batch["part"]))
             if not batch.num_rows:
                 continue
             waiting.append(batch)
@@ -222,6 +298,20 @@ def _compare(length: int):
     return run
 
 
+def _edges(rows: DataFrame, open_: DataFrame, length: int) -> DataFrame:
+    """(id, anchor, place, part, copied): what must be compared of the ``open_`` stretches of ``rows``.
+
+    An anchor keeps its stretches up to ``SHARD`` bytes in all.
+    """
+    crowded = written(open_.groupBy("anchor").agg(F.sum(F.col("place") % _COUNT + length - 1).alias("bytes"))
+                      .where(F.col("bytes") > SHARD).select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
+    stretch = F.struct("anchor", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    wanted = open_.join(crowded, "anchor", "left").groupBy("id").agg(F.collect_list(stretch).alias("wanted"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(
+        _cut_out(length), f"id {kind}, anchor long, place long, part binary, copied boolean")
+
+
 def repeated_starts(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(id, start, count): runs of starts whose ``length``-byte string starts earlier too.
@@ -236,11 +326,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     target = F.when(F.col("copied"), F.xxhash64("id", "place")).otherwise(F.col("anchor"))
     settled = written(listed.repartition(target).sortWithinPartitions("anchor", "content", "id", "place")
                       .mapInArrow(_settle, f"id {kind}, place long, anchor long, copied boolean"), "stretches")
-    wanted = (settled.where("not copied").groupBy("id")
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
-    compared = (rows.join(wanted, "id")
-                .mapInArrow(_cut_out(length), f"id {kind}, anchor long, start long, part binary")
-                .repartition("anchor").sortWithinPartitions("anchor")
+    compared = (_edges(rows, settled.where("not copied"), length)
+                .repartition(target).sortWithinPartitions("anchor", "id", "place")
                 .mapInArrow(_compare(length), f"id {kind}, place long"))
     return settled.where("copied").select("id", "place").unionByName(compared).select(
         "id", F.expr(f"place div {_COUNT}").alias("start"), (F.col("place") % _COUNT).alias("count"))

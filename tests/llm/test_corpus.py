@@ -247,6 +247,26 @@ def test_repeated_substrings_of_random_texts(spark):
     assert got == plain_removal({i: t.encode() for i, t in texts.items()}, 100)
 
 
+def test_a_passage_shared_by_many_texts_is_compared_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD", 4_000)
+    sizes, edges = [], substrings._edges
+
+    def measured(*args):
+        found = edges(*args)
+        sizes.extend(r.n for r in found.groupBy("anchor").agg(F.sum(F.octet_length("part")).alias("n")).collect())
+        return found
+
+    monkeypatch.setattr(substrings, "_edges", measured)
+    rng = np.random.default_rng(6)
+    passage = "".join(rng.choice(list("abcdefgh "), 260))
+    around = ["".join(rng.choice(list("abcdefgh "), 130)) for _ in range(90)]
+    texts = {i: around[i % 90] + passage + around[i * 7 % 80] for i in range(120)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.id: (r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in substrings.remove_repeats(table).collect()}
+    assert got == plain_removal({i: t.encode() for i, t in texts.items()}, 100)
+    assert None in sizes and max(n or 0 for n in sizes) <= 4_000
+
+
 def test_repeated_rows_and_null_ids_keep_their_text(spark):
     text = prose(9, 60)
     table = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
