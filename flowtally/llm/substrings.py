@@ -238,7 +238,12 @@ def _later_strings(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
 
 
 def _later_parts(table: pa.Table, length: int) -> pa.RecordBatch:
-    """(id, place): the strings in a table of stretches that stand earlier in it too."""
+    """(id, place): the strings in a table of stretches that stand earlier in it too.
+
+    The stretches come in the order of anchor, id and place.  Those of a
+    repeated row follow each other and count once.
+    """
+    table = table.filter(pa.array(~_same_as_before(table, ["anchor", "id", "place"])))
     parts = table["part"].combine_chunks().cast(pa.large_binary())
     bounds = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
     text = np.frombuffer(parts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]

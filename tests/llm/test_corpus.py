@@ -274,6 +274,17 @@ def test_repeated_rows_and_null_ids_keep_their_text(spark):
     assert [r.text for r in lines.remove_repeated_lines(table).collect()] == [text] * 3
 
 
+@pytest.mark.parametrize("shard", [substrings.SHARD, 100])
+def test_repeated_rows_count_once_beside_a_partial_copy(spark, monkeypatch, shard):
+    monkeypatch.setattr(substrings, "SHARD", shard)
+    texts = {1: prose(20, 60), 2: prose(21, 60)}
+    texts[3] = prose(22, 20) + texts[1][50:250] + prose(23, 20) + texts[2][:180]
+    table = spark.createDataFrame([*texts.items()] * 2, "doc_id long, text string").repartition(3)
+    got = sorted((r.id, bytes(r.kept)) for r in substrings.remove_repeats(table).collect())
+    kept = {i: k for i, (_, _, k) in plain_removal({i: t.encode() for i, t in texts.items()}, 100).items()}
+    assert kept[1] == texts[1].encode() and got == sorted([*kept.items()] * 2)
+
+
 def test_repeated_lines(spark, empty):
     texts = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\nd\ny", 3: "a\nb", 4: None, 5: "", 6: "q\nq\nq\nq\nq", 7: "b\nc\nd\na\nb\nc"}
     got = {r.id: (r.n_lines, [tuple(x) for x in r.removed], r.text) for r in lines.remove_repeated_lines(
