@@ -60,7 +60,7 @@ def _location_items(raw: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
 
 
-def _value(raw: Column, name: str) -> Column:
+def field_value(raw: Column, name: str) -> Column:
     """Typed value of a field from its raw text; null if missing or invalid."""
     if name in INTEGER_FIELDS:
         return _integer(raw, FLOW_TYPES[name])
@@ -136,7 +136,7 @@ def decode_flows(df: DataFrame, col: str = "value", fields: Iterable[str] | None
     def raw(name: str) -> Column:
         return F.get(_PARSED, F.lit(0)).getField(name)
 
-    out = [F.col(f"`{c}`") for c in keep] + [_value(raw(name), name).alias(name) for name in wanted]
+    out = [F.col(f"`{c}`") for c in keep] + [field_value(raw(name), name).alias(name) for name in wanted]
     if validate:
         is_object = F.coalesce((F.size(_PARSED) == 2) & F.get(_PARSED, F.lit(0)).isNotNull()
                                & (F.get(_PARSED, F.lit(1)).getField(_END) == "1"), F.lit(False))

@@ -10,25 +10,27 @@ document stored twice under two ids.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.flowjson import (encode_flows, index_name_for_day, parse_timestamp,
-                                          utc_date, utc_hour)
+from flowtally.functions.flowjson import field_value, index_name_for_day, parse_timestamp, utc_date, utc_hour
 from flowtally.operators import graph
 from flowtally.operators import traffic as tr
 from flowtally.operators.joins import broadcast_if_small
 from flowtally.operators.lookup import enrich_with_lookup, reduce_lookup
 from flowtally.operators.relational import top_n
-from flowtally.schemas import FLOW_FIELD_NAMES
 from flowtally.session import scratch_path
 from flowtally.sinks.files import write_pairs
-from flowtally.sources.messages import (decoded_documents, read_documents, read_lookup)
+from flowtally.sources.messages import decoded_documents, read_documents, read_lookup
+from flowtally.sources.tables import spread
 
 ENDPOINT_FIELDS = ["ipv4_src_addr", "ipv4_dst_addr", "in_bytes"]
 SELECTION_FIELDS = ["host", "input_snmp"] + ENDPOINT_FIELDS
+PATHS = {"src": "src_product_path", "dst": "dst_product_path"}
 
 
 def traffic_by_ip(spark: SparkSession, data_dir: str,
@@ -71,7 +73,9 @@ def traffic_by_ip_job(spark: SparkSession, data_dir: str, out_path: str | None =
     (selected.where(uncounted)
      .select("doc_id", "index_name", "source", F.lit("missing_in_bytes").alias("reason"))
      .write.mode("append").parquet(quarantine_path))
-    totals = tr.sum_by_key(tr.endpoint_bytes(selected), "ip", "bytes")
+    path = scratch_path(spark, "traffic-totals")
+    tr.sum_by_key(tr.endpoint_bytes(selected), "ip", "bytes").write.parquet(path)
+    totals = spark.read.parquet(path)
     write_pairs(totals, out_path, "ip", "bytes", partitions)
     return totals
 
@@ -238,7 +242,7 @@ def hourly_exporter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.flow_totals(hours, ["host", "hour"], packets=False)
 
 
-def approx_distinct_peers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_peers(spark: SparkSession, data_dir: str, rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct destinations per source: ip, peers_est."""
     docs = decoded_documents(spark, data_dir, ["ipv4_src_addr", "ipv4_dst_addr"], keep=[])
     return (docs.where(F.col("ipv4_src_addr").isNotNull() & F.col("ipv4_dst_addr").isNotNull())
@@ -319,15 +323,33 @@ def reenrich_indexed_documents(spark: SparkSession, data_dir: str, lookup: DataF
                                docs: DataFrame | None = None) -> DataFrame:
     """Apply the current lookup table to the stored documents, or to ``docs``.
 
-    Columns: doc_id, index_name, source_new (the re-rendered document) and
-    changed (whether either product path differs from the stored one).
+    Columns: doc_id, index_name, source_new (the document with its new paths)
+    and changed (whether either product path differs from the stored one).
+    Documents are taken apart into their own fields, so fields outside the flow
+    record and values that do not decode stay as they are; only nulls, empty
+    strings and empty arrays are left out.  A text that is not a JSON object is
+    returned unchanged.
     """
-    docs = decoded_documents(spark, data_dir, FLOW_FIELD_NAMES, docs=docs)
+    docs = docs if docs is not None else read_documents(spark, data_dir)
+    parsed = spread(docs.select("doc_id", "index_name", "source")).withColumn(
+        "fields", F.from_json("source", "map<string,variant>"))
+    # As in the flow decoder, the generator keeps the parse from being repeated.
+    parsed = parsed.select(F.inline(F.array(F.struct("*"))))
+
+    def text(name: str) -> Column:
+        return F.try_variant_get(F.try_element_at("fields", F.lit(name)), "$", "string")
+
+    flows = parsed.select("*", *[field_value(text(name), name).alias(name) for name in (
+        "ipv4_src_addr", "l4_src_port", "ipv4_dst_addr", "l4_dst_port", *PATHS.values())])
+    flows = flows.withColumns({f"old_{side}": F.col(path) for side, path in PATHS.items()})
     reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
-    before = docs.select("*", F.col("src_product_path").alias("__old_src"),
-                         F.col("dst_product_path").alias("__old_dst"))
-    after = enrich_with_lookup(before, reduced)
-    changed = (~F.col("src_product_path").eqNullSafe(F.col("__old_src"))
-               | ~F.col("dst_product_path").eqNullSafe(F.col("__old_dst")))
-    return encode_flows(after.withColumn("changed", changed), keep=["doc_id", "index_name", "changed"],
-                        out="source_new").select("doc_id", "index_name", "source_new", "changed")
+    after = enrich_with_lookup(flows, reduced, keep_outcome=True)
+    changed = reduce(or_, [~F.col(path).eqNullSafe(F.col(f"old_{side}")) for side, path in PATHS.items()])
+    found = F.map_from_entries(F.array_compact(F.array(*[
+        F.when(F.col(f"{side}_pdb").isNotNull(), F.struct(F.lit(path).alias("key"), F.col(f"{side}_pdb").cast("variant").alias("value")))
+        for side, path in PATHS.items()])))
+    merged = F.map_concat(F.map_filter("fields", lambda k, _: ~F.map_contains_key("found", k)), F.col("found"))
+    filled = F.map_filter(merged, lambda _, v: ~F.coalesce(F.to_json(v), F.lit("null")).isin("null", '""', "[]"))
+    return (after.withColumn("found", found)
+            .select("doc_id", "index_name", F.coalesce(F.to_json(filled), "source").alias("source_new"),
+                    (changed & F.col("fields").isNotNull()).alias("changed")))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +18,13 @@ from flowtally.operators.lookup import (MATCH_NONE, enrich_with_lookup, key_conf
                                         lookup_endpoints, prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
 from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES
+from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES, SEARCH_FIELDS
 from flowtally.plans.documents import reenrich_indexed_documents
 from flowtally.sinks.files import write_routed
 from flowtally.sinks.store import create_store, merge_documents, read_store, store_exists
 from flowtally.session import scratch_path
 from flowtally.sources.messages import (BACKFILL_BATCH, decoded_messages, message_values, parse_topics, read_documents,
-                                        read_index, read_lookup, read_messages)
+                                        read_if_stored, read_index, read_lookup, read_messages)
 
 COORDS = list(MESSAGE_COORDINATES)
 DEFAULT_TOPICS = "flow-export-east,flow-export-west"
@@ -231,7 +230,7 @@ def exporter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The exporter is the record's ``host``, or for a message that cannot be
     decoded the address the producer keyed it by (``msg_key``).  Columns:
     exporter, messages, valid, null_value, malformed_json, bad_integer,
-    bad_timestamp, late (valid messages arriving after their event's UTC
+    bad_decimal, bad_timestamp, late (valid messages arriving after their event's UTC
     day), gaps and missing (from the sequence numbers of valid messages).
     All counts come from one decode of the messages.
     """
@@ -248,34 +247,35 @@ def exporter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("valid"),
                    reason_count(fj.REASON_NULL_VALUE), reason_count(fj.REASON_MALFORMED),
-                   reason_count(fj.REASON_BAD_INTEGER), reason_count(fj.REASON_BAD_TIMESTAMP),
+                   reason_count(fj.REASON_BAD_INTEGER), reason_count(fj.REASON_BAD_DECIMAL),
+                   reason_count(fj.REASON_BAD_TIMESTAMP),
                    F.count(F.when(late, 1)).alias("late")))
     gaps = sequence_gaps(fj.valid(decoded)).select(F.col("host").alias("exporter"), "gaps", "missing")
     return (counts.join(gaps, counts.exporter.eqNullSafe(gaps.exporter), "left")
             .select(counts.exporter, "messages", "valid", "null_value", "malformed_json", "bad_integer",
-                    "bad_timestamp", "late", F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
+                    "bad_decimal", "bad_timestamp", "late", F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
                     F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing")))
 
 
 def _enriched_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None,
-                        prefix: str = "flows-", messages: DataFrame | None = None) -> DataFrame:
-    """Valid messages decoded, enriched, routed and rendered as documents,
-    plus a ``reject_reason`` column (rejects keep raw value, no document)."""
-    decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"])
+                        prefix: str = "flows-") -> DataFrame:
+    """Every valid message decoded, enriched, routed and rendered (see ``enrich_decoded``)."""
+    decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES)
     reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     return enrich_decoded(fj.valid(decoded), reduced, prefix)
 
 
 def enrich_decoded(valid_flows: DataFrame, reduced_lookup: DataFrame, prefix: str = "flows-",
                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Enrich valid decoded flows and render them: coordinates, index_name, document.
+    """Enrich valid decoded flows and render them.
 
-    ``reduced_lookup`` is the lookup reduced to one row per key; the join
+    Returns the coordinates, index_name, the fields that indexes store as typed
+    columns, and document.  ``reduced_lookup`` is the lookup reduced to one row per key; the join
     plan follows its checked size (see ``enrich_with_lookup``).
     """
     enriched = enrich_with_lookup(valid_flows, reduced_lookup, max_broadcast_rows)
     routed = enriched.withColumn("index_name", fj.index_name_for_day(fj.utc_date(F.col("event_ts")), prefix))
-    return fj.encode_flows(routed, keep=COORDS + ["index_name"])
+    return fj.encode_flows(routed, keep=COORDS + ["index_name", *SEARCH_FIELDS])
 
 
 def flow_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +283,7 @@ def flow_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: topic, kafka_partition, msg_offset, index_name, document.
     """
-    return _enriched_documents(spark, data_dir)
+    return _enriched_documents(spark, data_dir).select(*COORDS, "index_name", "document")
 
 
 def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
@@ -303,18 +303,14 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     """
     store_path = store_path or scratch_path(spark, "backfill-indexes")
     quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
-    outcomes = _message_outcomes(spark, data_dir, lookup)
-    (outcomes.where("reject_reason is not null")
-     .select(*COORDS, "raw_value", F.col("reject_reason").alias("reason"), F.lit(BACKFILL_BATCH).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(quarantine_path))
-    docs = outcomes.where("reject_reason is null").select(*COORDS, "index_name", "document")
-    try:
-        streamed = read_index(spark, store_path).where(F.col("batch").cast("string") != BACKFILL_BATCH).select(*COORDS)
-        docs = docs.join(streamed, COORDS, "left_anti")
-    except AnalysisException:
-        # The store does not exist yet.
-        pass
+    (quarantine_invalid_messages(spark, data_dir).withColumn("batch", F.lit(BACKFILL_BATCH))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
+    docs = _enriched_documents(spark, data_dir, lookup)
+    stored = read_if_stored(spark, store_path)
+    if stored is not None:
+        others = stored.where(F.col("batch").cast("string") != BACKFILL_BATCH)
+        if not others.isEmpty():
+            docs = docs.join(others.select(*COORDS), COORDS, "left_anti")
     write_routed(docs, store_path, batch=BACKFILL_BATCH)
     return read_index(spark, store_path).select(*COORDS, "index_name", "document")
 
@@ -339,41 +335,30 @@ def index_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.unionByName(new)
 
 
-def _message_outcomes(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None) -> DataFrame:
-    """Every message once, from one decode: its document and index, or its raw value and reject reason.
-
-    Written as a table below the checkpoint folder, so that documents and
-    quarantine always add up to the messages.
-    """
-    decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES, extra=["value"])
-    reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
-    enriched = enrich_with_lookup(decoded, reduced)
-    day = fj.index_name_for_day(fj.utc_date(F.col("event_ts")))
-    raw = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
-    path = scratch_path(spark, "message-outcomes")
-    (fj.encode_flows(enriched.withColumns({"index_name": day, "raw_value": raw}),
-                     keep=COORDS + ["index_name", "raw_value", "reject_reason"]).write.parquet(path))
-    return spark.read.parquet(path)
+def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enriched_documents(spark, data_dir).select(
+        F.concat_ws("/", *[F.col(c).cast("string") for c in COORDS]).alias("doc_id"), "index_name", "document")
 
 
-def _new_documents(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("reject_reason is null").select(
-        F.concat_ws("/", *[F.col(c).cast("string") for c in COORDS]).alias("doc_id"), "index_name", "document")
+def _stored_documents(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """The documents of a store; one that does not exist yet starts with those of ``data_dir``."""
+    if store_exists(spark, store):
+        return read_store(spark, store)
+    return read_documents(spark, data_dir).select("doc_id", "index_name", F.col("source").alias("document"))
 
 
-def _open_store(spark: SparkSession, data_dir: str, store_path: str | None) -> str:
-    """The store's path; a store that does not exist yet starts with the stored documents of ``data_dir``."""
-    store_path = store_path or scratch_path(spark, "document-store")
-    if not store_exists(spark, store_path):
-        create_store(spark, store_path, read_documents(spark, data_dir).select(
-            "doc_id", "index_name", F.col("source").alias("document")))
-    return store_path
+def _change_store(spark: SparkSession, data_dir: str, store: str, changes: DataFrame) -> DataFrame:
+    """The store after ``changes`` were merged into it."""
+    if store_exists(spark, store):
+        merge_documents(spark, store, changes)
+    else:
+        create_store(store, _stored_documents(spark, data_dir, store), changes)
+    return read_store(spark, store)
 
 
-def _quarantine(outcomes: DataFrame, path: str) -> None:
+def _quarantine(spark: SparkSession, data_dir: str, path: str | None) -> None:
     """Rejected messages with raw value and reason, replacing those of the last run."""
-    (outcomes.where("reject_reason is not null")
-     .select(*COORDS, "raw_value", F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(path))
+    quarantine_invalid_messages(spark, data_dir).write.mode("overwrite").parquet(path or scratch_path(spark, "quarantine"))
 
 
 def index_document_upsert_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
@@ -386,11 +371,9 @@ def index_document_upsert_job(spark: SparkSession, data_dir: str, store_path: st
     documents; paths default to fresh folders below the checkpoint folder.
     Returns the store: doc_id, index_name, document.
     """
-    store = _open_store(spark, data_dir, store_path)
-    outcomes = _message_outcomes(spark, data_dir)
-    _quarantine(outcomes, quarantine_path or scratch_path(spark, "upsert-quarantine"))
-    merge_documents(spark, store, _new_documents(outcomes))
-    return read_store(spark, store)
+    _quarantine(spark, data_dir, quarantine_path)
+    return _change_store(spark, data_dir, store_path or scratch_path(spark, "document-store"),
+                         _new_documents(spark, data_dir))
 
 
 def document_store_sync(spark: SparkSession, data_dir: str, store_path: str | None = None,
@@ -402,11 +385,12 @@ def document_store_sync(spark: SparkSession, data_dir: str, store_path: str | No
     moves to the day of its own ``@timestamp``.  Store, quarantine and result
     are those of :func:`index_document_upsert_job`.
     """
-    store = _open_store(spark, data_dir, store_path)
-    outcomes = _message_outcomes(spark, data_dir)
-    _quarantine(outcomes, quarantine_path or scratch_path(spark, "sync-quarantine"))
-    new = _new_documents(outcomes)
-    older = read_store(spark, store).join(new.select("doc_id"), "doc_id", "left_anti")
+    store = store_path or scratch_path(spark, "document-store")
+    _quarantine(spark, data_dir, quarantine_path)
+    path = scratch_path(spark, "new-documents")
+    _new_documents(spark, data_dir).write.parquet(path)
+    new = spark.read.parquet(path)
+    older = _stored_documents(spark, data_dir, store).join(new.select("doc_id"), "doc_id", "left_anti")
     # Texts are grouped by their digest, pre-aggregated in every task.
     digest = F.sha2("document", 256)
     first = older.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
@@ -420,22 +404,21 @@ def document_store_sync(spark: SparkSession, data_dir: str, store_path: str | No
                .where("is_copy or day != index_name")
                .select("doc_id", F.col("day").alias("index_name"),
                        F.when(F.col("is_copy").isNull(), F.col("document")).alias("document")))
-    merge_documents(spark, store, new.unionByName(cleaned))
-    return read_store(spark, store)
+    return _change_store(spark, data_dir, store, new.unionByName(cleaned))
 
 
 def reenrich_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
                  lookup: DataFrame | None = None) -> DataFrame:
     """Apply the current lookup table to a document store and rewrite the documents it changes, in place.
 
-    The store is opened as in :func:`index_document_upsert_job`.  Returns the
-    report of this run: doc_id, index_name, source_new, changed.
+    The store is that of :func:`index_document_upsert_job`.  Returns the report
+    of this run: doc_id, index_name, source_new, changed.
     """
-    store = _open_store(spark, data_dir, store_path)
-    docs = read_store(spark, store).withColumnRenamed("document", "source")
+    store = store_path or scratch_path(spark, "document-store")
+    docs = _stored_documents(spark, data_dir, store).withColumnRenamed("document", "source")
     path = scratch_path(spark, "reenriched")
     reenrich_indexed_documents(spark, data_dir, lookup, docs).write.parquet(path)
     report = spark.read.parquet(path)
-    merge_documents(spark, store, report.where("changed").select(
+    _change_store(spark, data_dir, store, report.where("changed").select(
         "doc_id", "index_name", F.col("source_new").alias("document")))
     return report

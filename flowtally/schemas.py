@@ -82,6 +82,10 @@ INTEGER_FIELDS = [name for name, t in FLOW_FIELDS
 DECIMAL_FIELDS = [name for name, t in FLOW_FIELDS if isinstance(t, T.DecimalType)]
 LOCATION_FIELDS = [name for name, t in FLOW_FIELDS if isinstance(t, T.ArrayType)]
 
+# Fields that indexes store as typed columns beside each document, so that
+# traffic reports filter and read them without parsing JSON.
+SEARCH_FIELDS = ["host", "input_snmp", "in_bytes", "ipv4_src_addr", "ipv4_dst_addr"]
+
 FLOW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in FLOW_FIELDS])
 
 # Raw messages as they arrive from the message bus.

@@ -1,21 +1,19 @@
-"""A document store that jobs change in place, with one document per id.
-
-The store is a folder of Parquet tables:
-
-- ``documents``: doc_id and document, in one subfolder per daily index;
-- ``changes/<run>``: the new content of every day that a run changes;
-- ``log``: for each run, when its changes were ``written`` and ``applied``.
-
-A run first writes the whole new content of the days it touches and only then
-replaces these days.  If it fails in between, readers take the days from the
-change folder and the next run finishes the replacement, so no document is
-lost.  Other days are never rewritten.  One run may change a store at a time.
+"""A folder of documents, one per id, that jobs change in place.
+
+Documents lie in one subfolder per daily index.  A change rewrites the days it
+touches and no others, by Spark's dynamic partition overwrite: the new content
+is written beside the old one, which stays in place until every task is done.
+A run that fails before that changes nothing.  If the driver itself is lost
+while it swaps the finished days, those not swapped yet keep their old content
+or lie in the folder ``.spark-staging-*`` of the store; run the job again after
+moving them back.  One run may change a store at a time.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,64 +23,33 @@ from flowtally.session import scratch_path
 DOCUMENT_SCHEMA = "doc_id string, document string, index_name string"
 
 
-def _unfinished_run(spark: SparkSession, store: str) -> str | None:
-    """The run whose changes are written and not applied; raises if there is no store."""
-    runs = spark.read.schema("run string, state string").parquet(f"{store}/log").groupBy("run").agg(
-        F.max(F.col("state") == "applied").alias("applied"))
-    found = runs.where("not applied").first()
-    return found.run if found else None
-
-
-def _log(spark: SparkSession, store: str, run: str, state: str) -> None:
-    spark.createDataFrame([(run, state)], "run string, state string").write.mode("append").parquet(f"{store}/log")
-
-
-def _days(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
-
-
-def _apply(spark: SparkSession, store: str, run: str) -> None:
-    (_days(spark, f"{store}/changes/{run}").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("index_name").parquet(f"{store}/documents"))
-    _log(spark, store, run, "applied")
-
-
-def _replace_days(spark: SparkSession, store: str, rows: DataFrame) -> None:
-    run = uuid.uuid4().hex
-    # Adaptive execution splits large days over several tasks and merges small ones.
-    (rows.select("doc_id", "document", "index_name").hint("rebalance", "index_name")
-     .write.partitionBy("index_name").parquet(f"{store}/changes/{run}"))
-    _log(spark, store, run, "written")
-    _apply(spark, store, run)
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current documents: doc_id, index_name, document."""
+    # A day that lost all its documents holds one row without an id.
+    return (spark.read.schema(DOCUMENT_SCHEMA).parquet(store).where("doc_id is not null")
+            .select("doc_id", "index_name", "document"))
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
     try:
-        _unfinished_run(spark, store)
-    except AnalysisException:
+        spark.read.schema(DOCUMENT_SCHEMA).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
 
-def create_store(spark: SparkSession, store: str, docs: DataFrame) -> None:
-    """A new store of ``docs`` (doc_id, index_name, document)."""
-    _replace_days(spark, store, docs)
+def _write_days(docs: DataFrame, store: str) -> None:
+    # Adaptive execution splits large days over several tasks and merges small ones.
+    (docs.select("doc_id", "document", "index_name").hint("rebalance", "index_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(store))
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current documents: doc_id, index_name, document."""
-    run = _unfinished_run(spark, store)
-    if run is None:
-        docs = _days(spark, f"{store}/documents")
-    else:
-        changed = _days(spark, f"{store}/changes/{run}")
-        docs = changed
-        if spark.read.schema("run string, state string").parquet(f"{store}/log").where("state = 'applied'").first():
-            days = [r.index_name for r in changed.select("index_name").distinct().collect()]
-            replaced = F.coalesce(F.col("index_name").isin(days), F.lit(False))
-            docs = docs.unionByName(_days(spark, f"{store}/documents").where(~replaced))
-    # A day that lost all its documents holds one row without an id.
-    return docs.where("doc_id is not null").select("doc_id", "index_name", "document")
+def create_store(store: str, docs: DataFrame, changes: DataFrame) -> None:
+    """A new store of ``docs`` with ``changes`` merged in, written once."""
+    kept = docs.join(changes.select("doc_id"), "doc_id", "left_anti")
+    _write_days(kept.unionByName(changes.where("document is not null")), store)
 
 
 def merge_documents(spark: SparkSession, store: str, changes: DataFrame) -> None:
@@ -92,26 +59,22 @@ def merge_documents(spark: SparkSession, store: str, changes: DataFrame) -> None
     one with a null document removes it.  Changes that leave a document as it is
     are skipped, so repeating a merge rewrites nothing.
     """
-    unfinished = _unfinished_run(spark, store)
-    if unfinished:
-        _apply(spark, store, unfinished)
+    path = scratch_path(spark, "store-changes")
+    changes.select("doc_id", "index_name", "document").write.parquet(path)
+    changes = spark.read.parquet(path)
     stored = read_store(spark, store)
     old = stored.select("doc_id", F.col("index_name").alias("old_index"), F.sha2("document", 256).alias("old_hash"))
-    real = (F.col("old_index").isNotNull() & F.col("document").isNull()) | (
-        F.col("document").isNotNull() & ~(F.col("old_index").eqNullSafe(F.col("index_name"))
-                                          & F.col("old_hash").eqNullSafe(F.sha2("document", 256))))
-    path = scratch_path(spark, "store-changes")
-    changes.join(old, "doc_id", "left").where(real).select(
-        "doc_id", "index_name", "document", "old_index").write.parquet(path)
-    real_changes = spark.read.parquet(path)
-    new = real_changes.where("document is not null").select("doc_id", "index_name", "document")
+    new = changes.select("doc_id", "index_name", F.sha2("document", 256).alias("new_hash"))
+    moved = ~F.col("old_index").eqNullSafe(F.col("index_name")) | ~F.col("old_hash").eqNullSafe(F.col("new_hash"))
+    real = (new.join(old, "doc_id", "left")
+            .where((F.col("new_hash").isNotNull() & moved) | (F.col("new_hash").isNull() & F.col("old_index").isNotNull()))
+            .select("doc_id", F.when(F.col("new_hash").isNotNull(), F.col("index_name")).alias("day"), "old_index")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     # One name per daily index: a few thousand after ten years.
-    days = [r.day for r in new.select(F.col("index_name").alias("day"))
-            .union(real_changes.where("old_index is not null").select("old_index")).distinct().collect()]
-    if not days:
-        return
-    kept = (stored.where(F.col("index_name").isin(days))
-            .join(real_changes.select("doc_id"), "doc_id", "left_anti"))
-    markers = spark.createDataFrame([(None, day, None) for day in days],
-                                    "doc_id string, index_name string, document string")
-    _replace_days(spark, store, kept.unionByName(new).unionByName(markers))
+    days = [r.day for r in real.select(F.explode(F.array_compact(F.array("day", "old_index"))).alias("day")).distinct().collect()]
+    if days:
+        kept = stored.where(F.col("index_name").isin(days)).join(real, "doc_id", "left_anti")
+        put = changes.join(real.where("day is not null"), "doc_id", "left_semi")
+        markers = spark.createDataFrame([(None, day, None) for day in days], "doc_id string, index_name string, document string")
+        _write_days(reduce(DataFrame.unionByName, [kept, put, markers]), store)
+    real.unpersist()

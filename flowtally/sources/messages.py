@@ -115,13 +115,18 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_documents(spark: SparkSession, data_dir: str, fields: Iterable[str],
                       keep: Iterable[str] = ("doc_id", "index_name"),
                       docs: DataFrame | None = None) -> DataFrame:
-    """Documents with the requested flow fields decoded from ``source``.
+    """Documents with the requested flow fields.
 
-    Every stored document counts, copies under other ids included.  Integer
-    values that do not decode are null.
+    A table that stores the fields as typed columns beside the JSON (see
+    ``plans.typed``) is read by column, so filters on them reach the scan.
+    Otherwise they are decoded from ``source``.  Every stored document counts,
+    copies under other ids included.  Integer values that do not decode are null.
     """
-    docs = spread(docs if docs is not None else read_documents(spark, data_dir))
-    return decode_flows(docs, "source", fields=list(fields), keep=list(keep), validate=False)
+    docs = docs if docs is not None else read_documents(spark, data_dir)
+    fields, keep = list(fields), list(keep)
+    if set(fields) <= set(docs.columns):
+        return docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, *fields])])
+    return decode_flows(spread(docs), "source", fields=fields, keep=keep, validate=False)
 
 
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,19 +163,24 @@ def read_index(spark: SparkSession, store_path: str, first: str | None = None,
     return df
 
 
+def read_if_stored(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def without_backfilled(docs: DataFrame, store_path: str) -> DataFrame:
     """``docs`` without messages that a backfill has stored in the same daily indexes.
 
     Only the backfill's folders of the days in ``docs`` are read, and of them
     only the message coordinates.
     """
-    spark = docs.sparkSession
-    try:
-        stored = (spark.read.option("basePath", store_path)
-                  .parquet(f"{store_path}/index_name=*/batch={BACKFILL_BATCH}"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    stored = read_if_stored(docs.sparkSession, f"{store_path}/index_name=*/batch={BACKFILL_BATCH}", basePath=store_path)
+    if stored is None:
         return docs
     days = [r.index_name for r in docs.select("index_name").distinct().collect()]
     return docs.join(stored.where(F.col("index_name").isin(days)).select(*MESSAGE_COORDINATES),
