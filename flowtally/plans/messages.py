@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import flowjson as fj
-from flowtally.operators.lookup import (MATCH_NONE, enrich_with_lookup, key_conflicts, label_endpoint,
-                                        lookup_endpoints, prepare_lookup, reduce_lookup)
+from flowtally.operators.lookup import (MATCH_NONE, enrich_flows_as_of, enrich_with_lookup, key_conflicts,
+                                        label_endpoint, lookup_endpoints, prepare_lookup, reduce_lookup)
 from flowtally.operators.profile import partition_profile as profile
 from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES, SEARCH_FIELDS
@@ -258,9 +258,11 @@ def exporter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None,
-                        prefix: str = "flows-") -> DataFrame:
+                        prefix: str = "flows-", history: DataFrame | None = None) -> DataFrame:
     """Every valid message decoded, enriched, routed and rendered (see ``enrich_decoded``)."""
     decoded = decoded_messages(spark, data_dir, FLOW_FIELD_NAMES)
+    if history is not None:
+        return render_documents(enrich_flows_as_of(fj.valid(decoded), history), prefix)
     reduced = reduce_lookup(lookup if lookup is not None else read_lookup(spark, data_dir))
     return enrich_decoded(fj.valid(decoded), reduced, prefix)
 
@@ -273,7 +275,11 @@ def enrich_decoded(valid_flows: DataFrame, reduced_lookup: DataFrame, prefix: st
     columns, and document.  ``reduced_lookup`` is the lookup reduced to one row per key; the join
     plan follows its checked size (see ``enrich_with_lookup``).
     """
-    enriched = enrich_with_lookup(valid_flows, reduced_lookup, max_broadcast_rows)
+    return render_documents(enrich_with_lookup(valid_flows, reduced_lookup, max_broadcast_rows), prefix)
+
+
+def render_documents(enriched: DataFrame, prefix: str = "flows-") -> DataFrame:
+    """Enriched flows as routed documents, with the columns that ``enrich_decoded`` returns."""
     routed = enriched.withColumn("index_name", fj.index_name_for_day(fj.utc_date(F.col("event_ts")), prefix))
     return fj.encode_flows(routed, keep=COORDS + ["index_name", *SEARCH_FIELDS])
 
@@ -287,8 +293,8 @@ def flow_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                                 quarantine_path: str | None = None, lookup: DataFrame | None = None
-                                 ) -> DataFrame:
+                                 quarantine_path: str | None = None, lookup: DataFrame | None = None,
+                                 history: DataFrame | None = None) -> DataFrame:
     """Replay the enrichment over all stored messages into the daily indexes.
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
@@ -297,6 +303,8 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     and a stream leaves out what a backfill has stored.
     Rejected messages go to ``quarantine_path/batch=backfill/``
     with raw value and reason, replaced in the same way.
+    Endpoints get their current product paths or, with a lookup ``history`` (ip,
+    pdb, valid_from, valid_to), those that were valid when the flow happened.
     Paths default to fresh folders below the checkpoint folder.  Returns the
     documents as stored: topic, kafka_partition, msg_offset, index_name,
     document.
@@ -305,7 +313,7 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
     (quarantine_invalid_messages(spark, data_dir).withColumn("batch", F.lit(BACKFILL_BATCH))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
-    docs = _enriched_documents(spark, data_dir, lookup)
+    docs = _enriched_documents(spark, data_dir, lookup, history=history)
     stored = read_if_stored(spark, store_path)
     if stored is not None:
         others = stored.where(F.col("batch").cast("string") != BACKFILL_BATCH)

@@ -173,15 +173,16 @@ def read_if_stored(spark: SparkSession, path: str, **options: str) -> DataFrame
         return None
 
 
-def without_backfilled(docs: DataFrame, store_path: str) -> DataFrame:
+def without_backfilled(docs: DataFrame, store_path: str, indexes: DataFrame) -> DataFrame:
     """``docs`` without messages that a backfill has stored in the same daily indexes.
 
-    Only the backfill's folders of the days in ``docs`` are read, and of them
-    only the message coordinates.
+    Only the backfill's folders of the days in ``indexes`` (the index_name of
+    every document, cheaper to compute than the documents) are read, and of
+    them only the message coordinates.
     """
     stored = read_if_stored(docs.sparkSession, f"{store_path}/index_name=*/batch={BACKFILL_BATCH}", basePath=store_path)
     if stored is None:
         return docs
-    days = [r.index_name for r in docs.select("index_name").distinct().collect()]
+    days = [r.index_name for r in indexes.distinct().collect()]
     return docs.join(stored.where(F.col("index_name").isin(days)).select(*MESSAGE_COORDINATES),
                      list(MESSAGE_COORDINATES), "left_anti")
