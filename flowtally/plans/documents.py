@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from flowtally.functions.flowjson import field_value, index_name_for_day, parse_timestamp, utc_date, utc_hour
 from flowtally.operators import graph
 from flowtally.operators import traffic as tr
+from flowtally.operators.frequent import column_profile
 from flowtally.operators.joins import broadcast_if_small
 from flowtally.operators.lookup import enrich_with_lookup, reduce_lookup
 from flowtally.operators.relational import top_n
+from flowtally.schemas import FLOW_FIELD_NAMES
 from flowtally.session import scratch_path
 from flowtally.sinks.files import write_pairs
 from flowtally.sources.messages import decoded_documents, read_documents, read_lookup
@@ -292,6 +294,11 @@ def sampled_traffic_estimate(spark: SparkSession, data_dir: str, fraction: float
                  .cast("double").alias("bytes_est")))
 
 
+def flow_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every flow field is filled, its distinct values and those of at least 1 % of all documents."""
+    return column_profile(decoded_documents(spark, data_dir, FLOW_FIELD_NAMES, keep=[]))
+
+
 def _address_graph(spark: SparkSession, data_dir: str):
     docs = decoded_documents(spark, data_dir, ["ipv4_src_addr", "ipv4_dst_addr"], keep=[])
     # Nodes and edges both come from the distinct pairs; kept so the
