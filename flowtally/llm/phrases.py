@@ -24,7 +24,9 @@ from flowtally.llm.textbatch import LOWER, chunks, mixed, span_hashes
 from flowtally.sources.tables import read_table
 
 SEGMENT_BYTES = 4 << 20
-PLACES = 1 << 21
+PLACES = 1 << 20
+# Counts that travel in one row: large enough to cost little each, small enough for the JVM's heap.
+SLICE = 2048
 # Bits of the filter that the second pass tests hashes against: 32 MB at most.
 FILTER_BITS = (16, 28)
 BITMAP_BITS = 32_768
@@ -145,13 +147,23 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.least]
 
 
-def _hash_counts(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _hash_counts(longest: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of phrases by hash.  Each row holds some of one of ``parts`` equal ranges of hashes, as two arrays."""
+    first = np.array([(i << 64) // parts - (1 << 63) for i in range(parts)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
 
-        def emptied() -> pa.RecordBatch:
+        def emptied() -> Iterator[pa.RecordBatch]:
             keys, counts = merged(*(np.concatenate(x) for x in zip(*waiting)))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+            waiting.clear()
+            cuts = [*np.searchsorted(keys, first), len(keys)]
+            slices = [(i, k, min(k + SLICE, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) for k in range(a, b, SLICE)]
+            for s in range(0, len(slices), 64):
+                part, *data = zip(*((i, keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes())
+                                    for i, a, b in slices[s:s + 64]))
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in data)],
+                                                 ["part", "keys", "counts"])
 
         for batch in batches:
             for _, seed, texts in _by_language(batch):
@@ -159,11 +171,11 @@ def _hash_counts(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     for length, place, count in _phrases(numbers, piece, new, longest):
                         waiting.append((_hashes(words, numbers, place, length, seed).view(np.int64), count))
                         n += len(place)
-            if n > PLACES:
-                yield emptied()
-                waiting, n = [], 0
-        if waiting:
-            yield emptied()
+                        if n > PLACES:
+                            yield from emptied()
+                            n = 0
+        if n:
+            yield from emptied()
 
     return run
 
@@ -172,7 +184,8 @@ def _summaries(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = Summary(least)
         for batch in batches:
-            summary.add(batch["key"].to_numpy(), batch["n"].to_numpy())
+            for keys, counts in zip(batch["keys"], batch["counts"]):
+                summary.add(np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(summary.frequent())], ["key"])
 
     return run
@@ -195,7 +208,7 @@ def _exact_counts(longest: int, passes: np.ndarray) -> Callable[[Iterator[pa.Rec
                         parts = [words.take(pa.array(numbers[place - i])) for i in range(length - 1, -1, -1)]
                         text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([lang] * len(place), pa.string()), pa.array(np.full(len(place), length, np.int32)),
+                            pa.repeat(pa.scalar(lang), len(place)), pa.array(np.full(len(place), length, np.int32)),
                             text.cast(pa.string()), pa.array(count)], names)
 
     return run
@@ -227,8 +240,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_co
                                           F.col(text_col).alias("text"))
     # Every second byte begins a word at most.
     most = longest * (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) / 2
-    keys = held(texts.mapInArrow(_hash_counts(longest), "key long, n long")
-                .repartition(1 + int(most / (PLACES * least)), "key").mapInArrow(_summaries(least), "key long"))
+    parts = 1 + int(most / (PLACES * least))
+    keys = held(texts.mapInArrow(_hash_counts(longest, parts), "part int, keys binary, counts binary")
+                .repartitionById(parts, "part").mapInArrow(_summaries(least), "key long"))
     counted = texts.mapInArrow(_exact_counts(longest, _filter_bits(keys)), "lang string, words int, phrase string, n long")
     return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= least) | (F.col("words") == 0))
