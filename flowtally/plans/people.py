@@ -17,7 +17,7 @@ from flowtally.operators.relational import count_by, derive, filter_rows, format
 from flowtally.schemas import PEOPLE_SCHEMA
 from flowtally.session import scratch_path
 from flowtally.sources.tables import read_table
-from flowtally.sources.text import read_json_lines
+from flowtally.sources.text import parse_objects, read_json_lines
 
 PEOPLE_TABLE = "people_lines"
 
@@ -45,15 +45,13 @@ def people_rows_text(people: DataFrame, sep: str = ";") -> DataFrame:
 
 
 def parse_people(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Parse JSON lines with the fixed schema; non-object lines are skipped."""
-    schema = T.StructType(PEOPLE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = lines.select(F.from_json(F.col(col), schema,
-                                      {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"))
-    # A one-element generator keeps the parse from being inlined into each
-    # field reference and filter: every line is parsed once.
-    parsed = parsed.select(F.inline(F.array(F.struct("p"))))
-    return (parsed.where(F.col("p").isNotNull() & F.col("p._corrupt_record").isNull())
-            .select("p.age", "p.name"))
+    """Parse JSON lines into age and name; lines that are not one object are skipped.
+
+    An age that is not an integer is null.
+    """
+    raw = [T.StructField(f.name, T.StringType()) for f in PEOPLE_SCHEMA.fields]
+    parsed = parse_objects(lines.select(col), col, raw).where("record is not null")
+    return parsed.select(*[F.col("record")[f.name].try_cast(f.dataType).alias(f.name) for f in PEOPLE_SCHEMA.fields])
 
 
 def read_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
+_END = "_end"
+
+
+def parse_objects(lines: DataFrame, col: str, fields: list[T.StructField]) -> DataFrame:
+    """``lines`` with ``record``, the JSON object that ``col`` holds, null if it is anything else.
+
+    The line is parsed as the first element of an array that ends in a marker,
+    so text after the object makes it malformed, whatever it is.
+    """
+    marked = F.concat(F.lit("["), col, F.lit(f',{{"{_END}":"1"}}]'))
+    kind = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.StringType())]))
+    parsed = F.from_json(marked, kind, {"allowSingleQuotes": "false"})
+
+    def element(i: int) -> Column:
+        return F.get("_parsed", F.lit(i))
+
+    # The generator keeps the parse from being repeated for every field.
+    found = lines.select(F.inline(F.array(F.struct(*lines.columns, parsed.alias("_parsed")))))
+    single = F.ltrim(col).startswith("{") & (F.size("_parsed") == 2) & (element(1)[_END] == "1")
+    return found.select(*lines.columns, F.when(single, element(0)).alias("record"))
 
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None,
@@ -37,12 +57,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     if schema is None:
         schema = spark.read.option("allowSingleQuotes", "false").json(path).schema
     fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN]
-    # Parsed as the only element of an array, a line with trailing text fails.
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StructType(fields)),
-                         {"allowSingleQuotes": "false"})
-    is_object = F.ltrim("value").startswith("{") & (F.size("records") == 1) & F.get("records", F.lit(0)).isNotNull()
-    # The generator keeps the parse from being repeated for every field.
-    lines = read_lines(spark, path).select(F.inline(F.array(F.struct("value", parsed.alias("records")))))
-    lines = lines.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-    rows = lines.where("is_object").select(*[F.get("records", F.lit(0)).getField(f.name).alias(f.name) for f in fields])
-    return rows, lines.where("not is_object").select("value")
+    lines = parse_objects(read_lines(spark, path), "value", fields)
+    rows = lines.where("record is not null").select(*[F.col("record")[f.name].alias(f.name) for f in fields])
+    return rows, lines.where("record is null").select("value")
