@@ -25,8 +25,10 @@ from flowtally.sources.tables import read_table
 SEED_WORDS = 5
 COVERAGE = 0.8
 # Words of items that one pass over the documents looks for.  Their seeds,
-# some 20 bytes each, are sent to every task.
-PASS_WORDS = 2_000_000
+# some 50 bytes each, are sent to every task.
+PASS_WORDS = 1_000_000
+# Stand for the missing word beside the first and last window of a text or item.
+TEXT_EDGE, ITEM_EDGE = np.uint64(1), np.uint64(2)
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -36,99 +38,136 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, span_hashes(data, starts, ends), row
 
 
+class Neighbours:
+    """Windows of the items, found by window and by the word on one side of them."""
+
+    def __init__(self, window: np.ndarray, word: np.ndarray, item: np.ndarray, place: np.ndarray):
+        self.words, rank = np.unique(word, return_inverse=True)
+        code = window * len(self.words) + rank
+        order = np.argsort(code, kind="stable")
+        self.code, self.item, self.place = code[order], item[order].astype(np.int32), place[order].astype(np.int32)
+
+    def unlike(self, window: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(index, item, place) of the items' copies of each window that have another word beside them."""
+        first = window * len(self.words)
+        rank = np.searchsorted(self.words, word)
+        same = self.words[np.minimum(rank, len(self.words) - 1)] == word
+        low, high = np.searchsorted(self.code, first), np.searchsorted(self.code, first + len(self.words))
+        cut = np.where(same, np.searchsorted(self.code, first + rank), high)
+        on = np.where(same, np.searchsorted(self.code, first + rank, "right"), high)
+        begin, count = np.r_[low, on], np.r_[cut - low, high - on]
+        seed = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(np.tile(np.arange(len(window)), 2), count), self.item[seed], self.place[seed]
+
+
 class Seeds:
-    """Hashes of all word windows of some items, sorted, with item and place.
+    """All windows of ``width`` words of some items.
 
-    An item shorter than ``width`` words has one window, the whole item.
+    An item shorter than that has one window, the whole item.
     """
 
     def __init__(self, texts: list[str], width: int):
-        self.width = width
         parts, self.words = [], np.zeros(len(texts), np.int64)
         for first, hashes, row in _word_hashes(pa.array(texts, pa.string())):
             self.words[first:] += np.bincount(row, minlength=len(texts) - first)[:len(texts) - first]
             lengths = self.words[row + first]
             place = np.arange(len(row)) - np.searchsorted(row, row)
-            for size in np.unique(np.minimum(lengths, width)):
-                window = window_hashes(hashes, int(size))
+            for size in np.unique(np.minimum(lengths, width)).tolist():
+                window = window_hashes(hashes, size)
                 at = np.arange(len(window))
                 at = at[(np.minimum(lengths[at], width) == size) & (place[at] + size <= lengths[at])]
-                parts.append((window[at], row[at] + first, place[at], np.full(len(at), size)))
-        hashes, item, place, size = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 4
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order].astype(np.uint64)
-        self.item, self.place, self.size = (x[order].astype(np.int32) for x in (item, place, size))
-
-    def hits(self, hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(word, seed) for every window of the texts that equals a seed."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for size in np.unique(self.size).tolist():
+                parts.append((np.full(len(at), size), window[at], *_beside(hashes, row, at, size, ITEM_EDGE),
+                              row[at] + first, place[at]))
+        sizes, window, before, after, item, place = (np.concatenate(x) for x in zip(*parts))
+        self.tables = {}
+        for size in np.unique(sizes).tolist():
+            of = sizes == size
+            known, rank = np.unique(window[of], return_inverse=True)
+            self.tables[size] = (known, Neighbours(rank, before[of], item[of], place[of]),
+                                 Neighbours(rank, after[of], item[of], place[of]))
+
+    def matches(self, hashes: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For every window size, the longest runs of words that texts and items share.
+
+        The rows of the array are item, first word in the text, place in the
+        item and length.  A match begins where the words before two equal
+        windows differ and ends where those after them do, so a phrase repeated
+        on both sides costs one entry for each way to align it, not one for
+        each pair of its copies.
+        """
+        for size, (known, before, after) in self.tables.items():
             window = window_hashes(hashes, size)
-            low = np.searchsorted(self.hashes, window, "left")
-            at = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == window)
+            rank = np.searchsorted(known, window)
+            at = np.flatnonzero(known[np.minimum(rank, len(known) - 1)] == window)
             at = at[row[at] == row[at + size - 1]]
-            low = low[at]
-            count = np.searchsorted(self.hashes, window[at], "right") - low
-            seed = np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-            right = self.size[seed] == size
-            found.append((np.repeat(at, count)[right], seed[right]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+            ends = []
+            for table, word in zip((before, after), _beside(hashes, row, at, size, TEXT_EDGE)):
+                i, item, place = table.unlike(rank[at], word)
+                order = np.lexsort((at[i], at[i] - place, item))
+                ends.append((item[order], at[i][order], place[order]))
+            (item, begin, place), (_, end, _) = ends
+            yield size, np.array([item, begin, place, end - begin + size])
+
+
+def _beside(hashes: np.ndarray, row: np.ndarray, at: np.ndarray, size: int,
+            edge: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after the windows at ``at``, ``edge`` where the text begins or ends."""
+    last = np.minimum(at + size, len(row) - 1)
+    return (np.where((at > 0) & (row[at - 1] == row[at]), hashes[at - 1], edge),
+            np.where((at + size < len(row)) & (row[last] == row[at]), hashes[last], edge))
 
 
-def tiles(word: np.ndarray, place: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+def tiles(word: np.ndarray, place: np.ndarray, length: np.ndarray, size: int) -> list[tuple[int, int, int]]:
     """(word, place, length) of the tiles that greedy string tiling marks.
 
-    ``word`` and ``place`` are where windows of ``size`` words begin in the
-    text and in the item.  Windows that follow one another on a diagonal are
-    one match.  Longer matches are marked first, then those further to the
-    left; a match that has lost words to a tile is cut and tried again while
-    ``size`` words are left.
+    ``word`` and ``place`` are where the matches begin in the text and in the
+    item.  Longer matches are marked first, then those further to the left; a
+    match that has lost words to a tile is cut and tried again while ``size``
+    words are left.
     """
-    order = np.lexsort((word, word - place))
-    word, place = word[order], place[order]
-    new = np.r_[True, (np.diff(word) != 1) | (np.diff(place) != 1)]
-    begin = np.flatnonzero(new)
-    length = np.diff(np.r_[begin, len(word)]) + size - 1
-    queue = [(-n, w, p) for n, w, p in zip(length.tolist(), word[begin].tolist(), place[begin].tolist())]
+    first = int(word.min())
+    used_words = np.zeros(int((word + length).max()) - first, bool)
+    used_places = np.zeros(int((place + length).max()), bool)
+    queue = list(zip((-length).tolist(), word.tolist(), place.tolist()))
     heapq.heapify(queue)
-    used_words, used_places, marked = set(), set(), []
-    while queue:
+    marked, free = [], len(used_places)
+    while queue and free >= size:
         n, w, p = heapq.heappop(queue)
-        free = [w + i not in used_words and p + i not in used_places for i in range(-n)]
-        if all(free):
+        words, places = used_words[w - first:w - first - n], used_places[p:p - n]
+        used = words | places
+        if not used.any():
             marked.append((w, p, -n))
-            used_words.update(range(w, w - n))
-            used_places.update(range(p, p - n))
+            words[:] = places[:] = True
+            free += n
             continue
-        start = None
-        for i, open_ in enumerate([*free, False]):
-            if open_ and start is None:
-                start = i
-            elif not open_ and start is not None:
-                if i - start >= size:
-                    heapq.heappush(queue, (start - i, w + start, p + start))
-                start = None
+        edge = np.flatnonzero(np.diff(np.r_[True, used, True])).reshape(-1, 2)
+        for start, end in edge[edge[:, 1] - edge[:, 0] >= size].tolist():
+            heapq.heappush(queue, (start - end, w + start, p + start))
     return marked
 
 
 def _search(seeds: Seeds, names: pa.Array, coverage: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for first, hashes, row in _word_hashes(batch["text"]):
-                word, seed = seeds.hits(hashes, row)
-                if not len(word):
+    def covered(texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        for first, hashes, row in _word_hashes(texts):
+            for size, match in seeds.matches(hashes, row):
+                if not match.shape[1]:
                     continue
-                both = row[word] * len(names) + seeds.item[seed]
+                both = row[match[1]] * len(names) + match[0]
                 order = np.argsort(both, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(both[order])) + 1):
-                    item = seeds.item[seed[part[0]]]
-                    marked = tiles(word[part], seeds.place[seed[part]].astype(np.int64), int(seeds.size[seed[part[0]]]))
+                    item, word, place, length = match[:, part]
+                    needed = coverage * seeds.words[item[0]]
+                    if length.sum() < needed:
+                        continue
+                    marked = tiles(word, place, length, size)
                     matched = sum(n for _, _, n in marked)
-                    if matched >= coverage * seeds.words[item]:
-                        found.append((first + row[word[part[0]]], item, seeds.words[item], matched, len(marked)))
-            rows, items, words, matched, count = (np.array(x, np.int64) for x in zip(*found)) if found else [
-                np.zeros(0, np.int64)] * 5
+                    if matched >= needed:
+                        yield first + row[word[0]], item[0], seeds.words[item[0]], matched, len(marked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array(list(covered(batch["text"])), np.int64).reshape(-1, 5)
+            rows, items, words, matched, count = found.T
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(rows)), names.take(pa.array(items)), pa.array(words), pa.array(matched),
                  pa.array(count), pa.array(matched / np.maximum(words, 1))],

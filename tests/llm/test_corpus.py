@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -202,10 +203,54 @@ def test_contamination(spark, empty):
 
 def test_tiles_take_the_longest_match_first():
     # text words 0-9; item places: a run of 6 at 4, and one of 5 that overlaps it in the text
-    marked = decontaminate.tiles(np.array([0, 1, 3]), np.array([4, 5, 20]), 5)
+    marked = decontaminate.tiles(np.array([0, 3]), np.array([4, 20]), np.array([6, 5]), 5)
     assert marked == [(0, 4, 6)]
 
 
+def plain_tiling(text: list[str], item: list[str], size: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by trying every pair of places before each tile."""
+    used_words, used_places, marked = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for w in range(len(text)):
+            for p in range(len(item)):
+                n = 0
+                while (w + n < len(text) and p + n < len(item) and text[w + n] == item[p + n]
+                       and w + n not in used_words and p + n not in used_places):
+                    n += 1
+                best = min(best, (-n, w, p))
+        n, w, p = best
+        if -n < size:
+            return marked
+        marked.append((w, p, -n))
+        used_words.update(range(w, w - n))
+        used_places.update(range(p, p - n))
+
+
+def test_contamination_equals_plain_tiling(spark):
+    rng = np.random.default_rng(5)
+    letters = [rng.choice(list("abc"), n).tolist() for n in (30, 24, 18, 9, 4, 2)] + [["a"] * 12, ["a", "b"] * 8]
+    texts = [rng.choice(list("abc"), n).tolist() for n in (60, 45, 5, 3, 1)] + [["a"] * 40, ["b", "a"] * 20, letters[0][15:] + letters[0][:15]]
+    items = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(letters)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id int, text string").coalesce(1)
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(letters):
+            marked = plain_tiling(text, item, min(5, len(item)))
+            if sum(n for _, _, n in marked) >= 0.4 * len(item):
+                want[d, i] = (sum(n for _, _, n in marked), len(marked))
+    got = decontaminate.contaminated(docs, items, coverage=0.4).collect()
+    assert {(r.id, r.item_id): (r.matched_words, r.tiles) for r in got} == want and len(want) > 15
+
+
+def test_matches_of_a_repeated_phrase_stay_few():
+    seeds = decontaminate.Seeds(["again " * 1_000], 5)
+    (_, hashes, row), = decontaminate._word_hashes(pa.array(["again " * 20_000]))
+    (size, match), = seeds.matches(hashes, row)
+    assert match.shape[1] < 21_000
+    assert decontaminate.tiles(*match[1:], size) == [(0, 0, 1_000)]
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for n in (1, 2, 17, 60, 200):
