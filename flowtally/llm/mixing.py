@@ -139,14 +139,15 @@ def apply_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_co
     A document that is taken in part ends after its last word taken.  Documents
     without words taken are left out, as are rows of null id.
     """
-    taken = mixed.where("taken > 0").groupBy(F.col("id").alias("_id")).agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    pieces = F.split(text_col, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    text = F.when(words == F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(pieces, 1, words), ""))
-    return (docs.join(taken, docs[id_col] == taken["_id"]).withColumn("_copy", F.explode(copies))
-            .withColumn(text_col, text).select(*docs.columns))
+    taken = mixed.where("taken > 0").groupBy("id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
+    # The row travels as one value, so its columns may have any names.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(taken, "id").select(
+        "row", "taken", "size", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
+    whole = F.col("row")[text_col]
+    pieces = F.split(whole, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    text = F.when(words == F.col("size"), whole).otherwise(F.array_join(F.slice(pieces, 1, words), ""))
+    return rows.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def cycle_weights(names: list[str | None]) -> list[float]:
