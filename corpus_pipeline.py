@@ -4,6 +4,12 @@ Toxic documents go, one document of each group of near copies stays, documents
 that hold benchmark items go, the sources are mixed to their weights, and the
 rows are placed into shards.  Every stage works on all rows that the one
 before it kept.
+
+Null and empty texts are scored by the toxicity classifier's bias alone, are
+near copies of each other, hold no benchmark item, and have no words to mix, so
+the mix leaves them out.  Rows without an id pass the near-duplicate stage; the
+other stages judge them like all rows.  Rows that repeat each other under one id
+share every decision.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,9 +29,17 @@ from flowtally.sources.tables import read_table
 SHARDS = 40
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every different row, also where ids are null or repeated."""
+    return docs.withColumn(ROW_KEY, F.struct("doc_id", F.xxhash64("source", "text").alias("content")))
+
+
+def _without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``ids``; rows of null id stay."""
-    return docs.join(ids, docs["doc_id"] == ids["id"], "left_anti")
+    return docs.join(ids, docs[id_col] == ids["id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,13 +56,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, written(found.select("id").distinct(), "contaminated"))
+    keyed = _keyed(docs)
+    found = contaminated(keyed, read_table(spark, data_dir, "benchmark"), id_col=ROW_KEY)
+    return _without(keyed, written(found.select("id").distinct(), "contaminated"), ROW_KEY).drop(ROW_KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the source weights 1, 2, 3, repeating, ask for."""
-    return apply_mix(docs, mix_sources(docs, cycle_weights))
+    keyed = _keyed(docs)
+    return apply_mix(keyed, mix_sources(keyed, cycle_weights, id_col=ROW_KEY), id_col=ROW_KEY).drop(ROW_KEY)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
