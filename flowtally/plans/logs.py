@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.charsets import decode_lenient
 from flowtally.operators import text as tx
 from flowtally.operators.relational import top_n
 from flowtally.sinks.files import pair_text, write_encoded_lines, write_pairs
-from flowtally.sources.files import read_encoded_lines
+from flowtally.sources.ranges import read_encoded_lines, read_heads
 from flowtally.session import scratch_path
 from flowtally.sources.tables import read_table
 from flowtally.sources.text import read_lines
@@ -94,7 +93,7 @@ def write_encoded_lines_job(spark: SparkSession, data_dir: str, out_path: str |
     """
     out_path = out_path or scratch_path(spark, "encoded-lines")
     write_encoded_lines(read_log_lines(spark, data_dir).select("value"), out_path, charset)
-    return read_encoded_lines(spark, out_path, charset).select("value")
+    return read_encoded_lines(spark, out_path, charset, numbered=False).select("value")
 
 
 def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str | None = None, n_bytes: int = 100,
@@ -104,8 +103,8 @@ def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str | None
     Lines are hash-partitioned by file and sorted by line number inside each
     task, and the writer creates one folder per source file, so each source
     file becomes exactly one written file.  Reading back lists the written
-    files with their size (``content`` of the size listing is never read)
-    and decodes their first ``n_bytes`` bytes.  Columns: file_path, length,
+    files with their size and decodes their first ``n_bytes`` bytes; no more
+    of a file is read.  Columns: file_path, length,
     head.
     """
     out_path = out_path or scratch_path(spark, "file-roundtrip")
@@ -114,7 +113,5 @@ def file_roundtrip_job(spark: SparkSession, data_dir: str, out_path: str | None
                .sortWithinPartitions("file_path", "line_no")
                .select("file_path", "value"))
     write_encoded_lines(ordered, out_path, charset, max_lines_per_file=0, partition_by=["file_path"])
-    written = spark.read.format("binaryFile").load(out_path)
-    return written.select(
-        "file_path", F.col("length").cast("bigint").alias("length"),
-        decode_lenient(F.substring("content", 1, n_bytes), charset).alias("head"))
+    written = spark.read.format("binaryFile").load(out_path).select("file_path", "path", F.col("length").cast("bigint"))
+    return read_heads(written, n_bytes, charset).select("file_path", "length", F.col("text").alias("head"))

@@ -1,8 +1,9 @@
-"""Stored byte files as tables: heads, sizes and encoded lines.
+"""Stored byte files as tables: heads and sizes.
 
 Files are read with Spark's ``binaryFile`` source, one row per file with
 ``path``, ``modificationTime``, ``length`` and ``content``.  Listing sizes
-never selects ``content``, so no file body is read for it.
+never selects ``content``, so no file body is read for it.  To read parts of
+long files, see ``sources.ranges``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.charsets import _codec, decode_lenient
+from flowtally.functions.charsets import decode_lenient
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,20 +42,3 @@ def inventory_of(spark: SparkSession, path: str) -> DataFrame:
     ``binaryFile`` does not list zero-length files.
     """
     return file_inventory(read_files(spark, path))
-
-
-def read_encoded_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
-    """Lines of the files below ``path``, decoded from ``charset``.
-
-    Each file is split only at newlines; the text after the final newline is
-    a line only when it is not empty.  Returns (path, line_no, value) with
-    1-based line numbers.
-    """
-    _codec(charset)
-    files = read_files(spark, path)
-    text = F.decode(F.col("content"), charset.upper())
-    parts = F.split(text, "\n", -1)
-    lines = F.when(F.col("content").isNull() | (F.length("content") == 0), F.array()).when(
-        text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select("path", F.posexplode(lines).alias("pos", "value"))
-            .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))

@@ -1,7 +1,8 @@
 from collections import Counter
 
 from flowtally.sinks.files import pair_text, write_encoded_lines, write_pairs
-from flowtally.sources.files import file_heads, read_encoded_lines, read_files
+from flowtally.sources.files import file_heads, read_files
+from flowtally.sources.ranges import read_encoded_lines
 from flowtally.operators.relational import format_rows
 
 # Lines with the characters a naive writer mangles.
