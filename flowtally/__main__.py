@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--messages", help="folder of Parquet message files to stream instead of Kafka")
     p.add_argument("--lookup", help="Parquet lookup table (ip, pdb), reloaded every micro-batch")
     p.add_argument("--jdbc-url"), p.add_argument("--jdbc-table", default="ip_port_pdb")
+    p.add_argument("--jdbc-parts", type=int, default=1, help="tasks that read the JDBC table side by side")
     p.add_argument("--jdbc-option", action="append", default=[], help="key=value, repeatable")
     p.add_argument("--interval", default="1 second")
     p = sub.add_parser("report", help="run a named report and save it as Parquet")
@@ -63,7 +64,9 @@ def main(argv: list[str] | None = None) -> None:
         documents.traffic_by_ip_job(spark, args.tables, args.out, args.quarantine, hosts, interfaces,
                                     args.partitions)
     elif args.command == "backfill":
-        messages.flow_enrichment_backfill_job(spark, args.tables, args.indexes, args.quarantine)
+        counts = {}
+        messages.flow_enrichment_backfill_job(spark, args.tables, args.indexes, args.quarantine, counts=counts)
+        print(f"{counts['documents']} documents stored, {counts['rejects']} messages rejected")
     elif args.command == "stream":
         _run_stream(spark, args)
     elif args.command == "word-count":
@@ -89,7 +92,7 @@ def _run_stream(spark, args) -> None:
         options = dict(o.split("=", 1) for o in args.jdbc_option)
 
         def lookup():
-            return read_dimension(spark, args.jdbc_url, args.jdbc_table, **options)
+            return read_dimension(spark, args.jdbc_url, args.jdbc_table, args.jdbc_parts, **options)
     elif args.lookup:
         def lookup():
             return spark.read.parquet(args.lookup).select("ip", "pdb")

@@ -20,7 +20,7 @@ from flowtally.operators.profile import partition_profile as profile
 from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flowtally.schemas import FLOW_FIELD_NAMES, MESSAGE_COORDINATES, SEARCH_FIELDS
 from flowtally.plans.documents import reenrich_indexed_documents
-from flowtally.sinks.files import write_routed
+from flowtally.sinks.files import counted, write_routed
 from flowtally.sinks.store import create_store, merge_documents, read_store, store_exists
 from flowtally.session import scratch_path
 from flowtally.sources.messages import (BACKFILL_BATCH, decoded_messages, message_values, parse_topics, read_documents,
@@ -294,7 +294,8 @@ def flow_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path: str | None = None,
                                  quarantine_path: str | None = None, lookup: DataFrame | None = None,
-                                 history: DataFrame | None = None) -> DataFrame:
+                                 history: DataFrame | None = None,
+                                 counts: dict[str, int] | None = None) -> DataFrame:
     """Replay the enrichment over all stored messages into the daily indexes.
 
     Documents go to ``<store>/index_name=<day>/batch=backfill/``, replacing
@@ -305,13 +306,16 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     with raw value and reason, replaced in the same way.
     Endpoints get their current product paths or, with a lookup ``history`` (ip,
     pdb, valid_from, valid_to), those that were valid when the flow happened.
+    ``counts``, if given, receives the ``documents`` and ``rejects`` of this run,
+    counted while they are written.
     Paths default to fresh folders below the checkpoint folder.  Returns the
     documents as stored: topic, kafka_partition, msg_offset, index_name,
     document.
     """
     store_path = store_path or scratch_path(spark, "backfill-indexes")
     quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
-    (quarantine_invalid_messages(spark, data_dir).withColumn("batch", F.lit(BACKFILL_BATCH))
+    rejected, rejects = counted(quarantine_invalid_messages(spark, data_dir))
+    (rejected.withColumn("batch", F.lit(BACKFILL_BATCH))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
     docs = _enriched_documents(spark, data_dir, lookup, history=history)
     stored = read_if_stored(spark, store_path)
@@ -319,7 +323,9 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
         others = stored.where(F.col("batch").cast("string") != BACKFILL_BATCH)
         if not others.isEmpty():
             docs = docs.join(others.select(*COORDS), COORDS, "left_anti")
-    write_routed(docs, store_path, batch=BACKFILL_BATCH)
+    documents = write_routed(docs, store_path, batch=BACKFILL_BATCH)
+    if counts is not None:
+        counts.update(documents=documents, rejects=rejects.get["n"])
     return read_index(spark, store_path).select(*COORDS, "index_name", "document")
 
 

@@ -133,18 +133,40 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOOKUP_TABLE).select("ip", "pdb")
 
 
-def read_dimension(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:
-    """Load the lookup table over JDBC in one scan (``ip``, ``pdb``).
+def key_bounds_query(table: str, key: str, parts: int) -> str:
+    """SQL for the smallest key of each of ``parts`` equal parts of a table, in the database's own order."""
+    return (f"SELECT part, MIN({key}) AS bound FROM (SELECT {key}, NTILE({parts}) OVER (ORDER BY {key}) AS part "
+            f"FROM {table} WHERE {key} IS NOT NULL) keyed GROUP BY part")
 
-    ``options`` go to Spark's JDBC source.  One task reads the whole table
-    unless they name a numeric or date column to split it by:
-    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
-    ``fetchsize`` sets the rows per round trip.
+
+def key_ranges(key: str, bounds: Iterable[str]) -> list[str]:
+    """SQL conditions that split a table at the ascending ``bounds``; every row meets exactly one.
+
+    Null keys go with the first range.
+    """
+    quoted = ["'" + b.replace("'", "''") + "'" for b in dict.fromkeys(bounds)]
+    if not quoted:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(quoted, quoted[1:])]
+    return [f"{key} < {quoted[0]} OR {key} IS NULL", *between, f"{key} >= {quoted[-1]}"]
+
+
+def read_dimension(spark: SparkSession, url: str, table: str, parts: int = 1, **options: str) -> DataFrame:
+    """Load the lookup table over JDBC (``ip``, ``pdb``).
+
+    With several ``parts``, the database is first asked for the addresses that
+    cut the table into equal parts, and one task reads each part.  Rows that
+    change in between are read as they are then, each at most once unless its
+    address changes.  ``options`` go to Spark's JDBC source; ``fetchsize`` sets
+    the rows per round trip.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load().select("ip", "pdb")
+    reader = spark.read.format("jdbc").options(url=url, **options)
+    if parts <= 1:
+        return reader.option("dbtable", table).load().select("ip", "pdb")
+    # Databases differ in the case of unquoted column names, so columns are taken by place.
+    found = sorted(tuple(r) for r in reader.option("query", key_bounds_query(table, "ip", parts)).load().collect())
+    bounds = [bound for _, bound in found[1:]]
+    return spark.read.jdbc(url, table, predicates=key_ranges("ip", bounds), properties=options).select("ip", "pdb")
 
 
 def read_index(spark: SparkSession, store_path: str, first: str | None = None,

@@ -35,13 +35,15 @@ def test_word_count_job_saves_pairs_once(spark, sf_small, scratch):
 
 def test_backfill_rerun_leaves_no_duplicates(spark, sf_small, scratch):
     store, quarantine = f"{scratch}/indexes", f"{scratch}/quarantine"
+    counts = {}
     for _ in range(2):
-        returned = M.flow_enrichment_backfill_job(spark, sf_small, store, quarantine)
+        returned = M.flow_enrichment_backfill_job(spark, sf_small, store, quarantine, counts=counts)
     docs = read_index(spark, store)
     expected = M.flow_enrichment_backfill(spark, sf_small)
     assert docs.count() == expected.count() == returned.count()
     assert docs.select("topic", "kafka_partition", "msg_offset").distinct().count() == docs.count()
     assert spark.read.parquet(quarantine).count() == M.quarantine_invalid_messages(spark, sf_small).count()
+    assert counts == {"documents": docs.count(), "rejects": spark.read.parquet(quarantine).count()}
     files = docs.select("index_name", F.input_file_name().alias("file")).distinct().groupBy("index_name").count()
     assert files.agg(F.max("count")).first()[0] == 1
     one_day = read_index(spark, store, "flows-2024.12.25", "flows-2024.12.25")
