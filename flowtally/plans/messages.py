@@ -314,16 +314,18 @@ def flow_enrichment_backfill_job(spark: SparkSession, data_dir: str, store_path:
     """
     store_path = store_path or scratch_path(spark, "backfill-indexes")
     quarantine_path = quarantine_path or scratch_path(spark, "backfill-quarantine")
-    rejected, rejects = counted(quarantine_invalid_messages(spark, data_dir))
+    stored = read_if_stored(spark, store_path)
+    rejected, rejects = quarantine_invalid_messages(spark, data_dir), None
+    if counts is not None:
+        rejected, rejects = counted(rejected)
     (rejected.withColumn("batch", F.lit(BACKFILL_BATCH))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
     docs = _enriched_documents(spark, data_dir, lookup, history=history)
-    stored = read_if_stored(spark, store_path)
     if stored is not None:
         others = stored.where(F.col("batch").cast("string") != BACKFILL_BATCH)
         if not others.isEmpty():
             docs = docs.join(others.select(*COORDS), COORDS, "left_anti")
-    documents = write_routed(docs, store_path, batch=BACKFILL_BATCH)
+    documents = write_routed(docs, store_path, batch=BACKFILL_BATCH, count=counts is not None)
     if counts is not None:
         counts.update(documents=documents, rejects=rejects.get["n"])
     return read_index(spark, store_path).select(*COORDS, "index_name", "document")
