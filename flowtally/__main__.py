@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import argparse
 
-from flowtally.plans import analytics, documents, logs, messages, people, trips
+from flowtally.plans import analytics, documents, logs, messages, people, security, trips
 from flowtally.session import create_session
 
-REPORT_MODULES = (documents, messages, logs, analytics, people, trips)
+REPORT_MODULES = (documents, messages, logs, analytics, people, security, trips)
 
 
 def _report(name: str):

@@ -42,3 +42,30 @@ def column_profile(df: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(top, {TRACKED}), {most})").alias("top"))
     often = F.filter("top", lambda x: x["item"].isNotNull() & (x["count"] >= 0.95 * share * total))
     return merged.select("field", "filled", "distinct_est", F.transform(often, lambda x: x["item"]).alias("frequent"))
+
+
+def frequent_patterns(df: DataFrame, fields: list[str], measure: str, percent: int) -> DataFrame:
+    """Combinations of field values that at least ``percent`` % of the rows of ``df`` hold.
+
+    Returns ``fields``, null where a pattern leaves a field open, ``rows`` and
+    ``total``, the 64-bit sum of ``measure``.  A null matches no value.  A
+    pattern can be frequent only if each of its values is, and a field has at
+    most 100 / ``percent`` such values.  All others are blanked first, which
+    leaves few distinct rows to combine.
+    """
+    needed = percent * df.count()
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
+    often = (df.select(F.inline(pairs)).where("value is not null").groupBy("field", "value")
+             .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") * 100 >= needed).collect())
+    kept = {f: [r.value for r in often if r.field == f] for f in fields}
+    blanked = (df.groupBy(*[F.when(F.col(f).cast("string").isin(kept[f]), F.col(f)).alias(f) for f in fields])
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(measure).cast("bigint")).alias("total")))
+    # A pattern of a row is a non-empty set of its filled fields, one bit each.
+    filled = sum((F.when(F.col(f).isNotNull(), 1 << i).otherwise(0) for i, f in enumerate(fields)), F.lit(0))
+    sets = F.filter(F.sequence(F.lit(1), F.lit((1 << len(fields)) - 1)), lambda s: s.bitwiseAND(F.col("filled")) == s)
+    patterns = (blanked.withColumn("filled", filled).select("*", F.explode(sets).alias("set"))
+                .select(*[F.when(F.col("set").bitwiseAND(F.lit(1 << i)) != 0, F.col(f)).alias(f)
+                          for i, f in enumerate(fields)], "rows", "total"))
+    return (patterns.groupBy(*fields)
+            .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("total"), F.lit(0)).alias("total"))
+            .where(F.col("rows") * 100 >= needed))

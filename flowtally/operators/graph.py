@@ -1,6 +1,6 @@
 """Graph analytics over the who-talks-to-whom graph of addresses.
 
-Both algorithms iterate joins and aggregations over an edge table.  Every
+The algorithms iterate joins and aggregations over an edge table.  Every
 iteration reads the previous working table more than once, so without a cut
 the query plan would double each round; each round's table is therefore
 written as a reliable checkpoint in the session's checkpoint folder, which
@@ -9,9 +9,10 @@ keeps plans small and means a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.operators.joins import DEFAULT_BROADCAST_ROWS
 from flowtally.session import checkpoint_root
 
 
@@ -110,3 +111,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         if stats["delta"] < tolerance:
             return state.select("node", "rank")
     raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} rounds")
+
+
+def earliest_arrivals(contacts: DataFrame, start: str, since: Column,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """When each node can first be reached from ``start`` through contacts whose times rise.
+
+    ``contacts`` has (src, dst, at); rows with a null are ignored.  A contact
+    passes on what its source had strictly before it.  Returns (node, at, via):
+    ``via`` is the smallest source that reaches the node at that time, null for
+    ``start``, which is reached at ``since``.
+
+    Every round follows the contacts of the nodes whose time has improved, so
+    the rounds grow with the contacts on a chain and not with time.  Those nodes
+    are broadcast while they are few; beyond the bound, both sides are shuffled.
+    """
+    contacts = _keep(contacts.where((F.col("at") > since) & (F.col("src") != F.col("dst")) & (F.col("dst") != start))
+                     .distinct())
+    reached = _keep(contacts.sparkSession.range(1).select(
+        F.lit(start).alias("node"), since.alias("at"), F.lit(None).cast("string").alias("via")))
+    better = F.broadcast(reached)
+    while True:
+        found = (contacts.join(better.select(F.col("node").alias("src"), F.col("at").alias("had")), "src")
+                 .where("at > had").groupBy(F.col("dst").alias("node"))
+                 .agg(F.min(F.struct("at", F.col("src").alias("via"))).alias("first")))
+        before = reached.select("node", F.struct("at", "via").alias("first"), F.col("at").alias("before"))
+        reached = _keep(before.unionByName(found, allowMissingColumns=True).groupBy("node")
+                        .agg(F.min("first").alias("first"), F.min("before").alias("before"))
+                        .select("node", "first.at", "first.via", "before"))
+        better = reached.where("before is null or at < before")
+        count = better.count()
+        if count == 0:
+            return reached.drop("before")
+        if count <= max_broadcast_rows:
+            better = F.broadcast(better)

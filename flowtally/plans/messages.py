@@ -25,6 +25,7 @@ from flowtally.sinks.store import create_store, merge_documents, read_store, sto
 from flowtally.session import scratch_path
 from flowtally.sources.messages import (BACKFILL_BATCH, decoded_messages, message_values, parse_topics, read_documents,
                                         read_if_stored, read_index, read_lookup, read_messages)
+from flowtally.sources.tables import spread
 
 COORDS = list(MESSAGE_COORDINATES)
 DEFAULT_TOPICS = "flow-export-east,flow-export-west"
@@ -257,6 +258,25 @@ def exporter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing")))
 
 
+def index_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow records delivered by the message bus against those stored, per UTC day and exporter.
+
+    A record is a distinct text of a valid message or document, so deliveries,
+    re-exports and documents that repeat change nothing.  The exchange carries
+    digests instead of texts.  Columns: day, host, delivered, stored, difference
+    (negative where records are lost).
+    """
+    texts = (read_messages(spark, data_dir).select("value", F.lit(True).alias("delivered"))
+             .unionByName(read_documents(spark, data_dir).select(F.col("source").alias("value"), F.lit(False).alias("delivered")))
+             .withColumn("digest", F.unhex(F.sha2("value", 256))))
+    valid = fj.valid(fj.decode_flows(spread(texts), "value", ["host"], keep=["digest", "delivered"]))
+    records = (valid.groupBy(fj.utc_date(F.col("event_ts")).alias("day"), "host", "digest")
+               .agg(F.max(F.col("delivered").cast("int")).alias("delivered"),
+                    F.max((~F.col("delivered")).cast("int")).alias("stored")))
+    return (records.groupBy("day", "host").agg(F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"))
+            .withColumn("difference", F.col("stored") - F.col("delivered")))
+
+
 def _enriched_documents(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None,
                         prefix: str = "flows-", history: DataFrame | None = None) -> DataFrame:
     """Every valid message decoded, enriched, routed and rendered (see ``enrich_decoded``)."""
