@@ -333,21 +333,23 @@ def test_repeated_rows_count_once_beside_a_partial_copy(spark, monkeypatch, shar
 def test_repeated_lines(spark, empty):
     texts = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\nd\ny", 3: "a\nb", 4: None, 5: "", 6: "q\nq\nq\nq\nq", 7: "b\nc\nd\na\nb\nc"}
     got = {r.id: (r.n_lines, [tuple(x) for x in r.removed], r.text) for r in lines.remove_repeated_lines(
-        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), min_words=0).collect()}
     assert got == {1: (4, [], texts[1]), 2: (6, [(1, 4)], "x\ny"), 3: (2, [], "a\nb"), 4: (0, [], None), 5: (1, [], ""),
                    6: (5, [(1, 4)], "q"), 7: (6, [(0, 6)], "")}
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
-def plain_lines(texts: dict[int, str], min_lines: int, max_words: int) -> dict[int, str]:
+def plain_lines(texts: dict[int, str], min_lines: int, max_words: int, min_words: int) -> dict[int, str]:
     seen, out = set(), {}
     for i in sorted(texts):
         text = texts[i].split("\n")
         gone = [False] * len(text)
         for a in range(len(text)):
-            for b in range(a + 1, min(len(text), a + min_lines) + 1):
+            for b in range(a + 1, len(text) + 1):
                 run = tuple(text[a:b])
-                if b - a == min_lines or len(" ".join(run).split()) > max_words:
+                doubled = b - a in [min_lines << k for k in range(9)]
+                if len(" ".join(run).split()) > max_words if b - a < min_lines else (
+                        doubled and len(" ".join(run).split()) >= min_words):
                     gone[a:b] = [True] * (b - a) if run in seen else gone[a:b]
                     seen.add(run)
         out[i] = "\n".join(x for x, g in zip(text, gone) if not g)
@@ -363,14 +365,25 @@ def test_short_runs_of_many_words_are_removed(spark):
     assert got == {**texts, 2: "own", 4: "own"}
 
 
+def test_closing_lines_stay_unless_a_longer_copy_holds_them(spark):
+    end = "}\n\n}\n}\n}\n}"
+    body = "\n".join(f"call number {i} of the program" for i in range(3))
+    texts = {1: f"one\n{body}\n{end}\n{body}", 2: f"two\n{end}", 3: f"three\n{body}\n{end}\n{body}"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.id: r.text for r in lines.remove_repeated_lines(table).collect()}
+    assert got == {1: f"one\n{body}\n{end}", 2: texts[2], 3: "three"}
+
+
+@pytest.mark.parametrize("min_words", [0, 14])
 @pytest.mark.parametrize("min_lines", [1, 3, 6])
-def test_repeated_lines_of_random_texts(spark, min_lines):
+def test_repeated_lines_of_random_texts(spark, min_lines, min_words):
     rng = np.random.default_rng(min_lines)
     pool = ["w%d " % i * int(rng.integers(0, 8)) for i in range(5)]
     texts = {i: "\n".join(rng.choice(pool, rng.integers(1, 9))) for i in range(40)}
+    texts |= {i: texts[i - 40] + "\n" + texts[i - 20] + "\n" + texts[i - 30] for i in range(40, 50)}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    got = {r.id: r.text for r in lines.remove_repeated_lines(table, min_lines, max_words=11).collect()}
-    assert got == plain_lines(texts, min_lines, 11)
+    got = {r.id: r.text for r in lines.remove_repeated_lines(table, min_lines, max_words=11, min_words=min_words).collect()}
+    assert got == plain_lines(texts, min_lines, 11, min_words)
 
 
 @pytest.mark.parametrize("job, label, cut", [(toxicity.score_documents, "toxic", 0.95), (quality.score_documents, "quality", 0.95)])
