@@ -245,7 +245,11 @@ def hourly_exporter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_peers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per source: ip, peers_est."""
+    """HyperLogLog++ estimate of distinct destinations per source: ip, peers_est.
+
+    At 3 % the sketches are an eighth of the size, but two of an address's few
+    peers can then fall together, which puts a count of 4 off by a quarter.
+    """
     docs = decoded_documents(spark, data_dir, ["ipv4_src_addr", "ipv4_dst_addr"], keep=[])
     return (docs.where(F.col("ipv4_src_addr").isNotNull() & F.col("ipv4_dst_addr").isNotNull())
             .groupBy(F.col("ipv4_src_addr").alias("ip"))
